@@ -5,12 +5,13 @@ Rows that agree in (source_file, line_number) are copies of one line (a file
 delivered twice) and count once. A file with any measure text that is neither
 a number nor a missing-value token is rejected whole.
 
-Scale notes: rejected files are found with a partial aggregation on
-source_file (its output is one row per bad file), then removed with an anti
-join that adaptive execution broadcasts once the small side is measured.
-Copies are removed with one shuffle on (source_file, line_number), after the
-row filters, so a file that holds a large share of the feed still spreads over
-all tasks.
+Scale notes: copies are removed first, with one shuffle on (source_file,
+line_number), so a file that holds a large share of the feed still spreads
+over all tasks, and the date and measure parsing runs once per line on the
+shuffled partitions. Rejected files are found from a narrow scan of the
+measure columns with a partial aggregation on source_file (one row per bad
+file), then removed with an anti join that adaptive execution broadcasts once
+that small side is measured.
 """
 
 from __future__ import annotations
@@ -52,12 +53,16 @@ def rejected_files(feed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("bad_measure_rows")))
 
 
+def distinct_lines(feed: DataFrame) -> DataFrame:
+    """One row per (source_file, line_number): copies of a line are identical, any one is kept."""
+    return feed.dropDuplicates(LINE_KEY)
+
+
 def clean_feed(feed: DataFrame) -> DataFrame:
     """Staged rows: one per distinct kept line of the feed, typed as the load stores them."""
-    dated = (feed.withColumn("last_update", parse_observation_date("observation_date"))
+    dated = (distinct_lines(feed).withColumn("last_update", parse_observation_date("observation_date"))
              .filter(F.col("last_update").isNotNull()))
-    kept = dated.join(rejected_files(feed).select("source_file"), "source_file", "left_anti")
-    lines = kept.dropDuplicates(LINE_KEY)
+    lines = dated.join(rejected_files(feed).select("source_file"), "source_file", "left_anti")
     return lines.select(
         "source_file",
         "line_number",
@@ -88,12 +93,12 @@ def quarantine_feed_rows(feed: DataFrame) -> DataFrame:
     the date decides: 'sentinel_date' for '0', 'missing_date' for a missing
     value, 'bad_date' for text that is not an accepted date.
     """
-    flagged = feed.join(rejected_files(feed).select("source_file", F.lit(True).alias("_rejected")),
-                        "source_file", "left")
+    lines = distinct_lines(feed.select(*LINE_KEY, "observation_date"))
+    flagged = lines.join(rejected_files(feed).select("source_file", F.lit(True).alias("_rejected")),
+                         "source_file", "left")
     reason = F.when(F.col("_rejected"), F.lit(S.REJECTED_FILE)).otherwise(date_status())
     return (flagged.select("source_file", "line_number", reason.alias("reason"), "observation_date")
-            .filter(F.col("reason").isNotNull())
-            .dropDuplicates(LINE_KEY))
+            .filter(F.col("reason").isNotNull()))
 
 
 def measure_parse_failures(feed: DataFrame) -> DataFrame:
@@ -109,10 +114,9 @@ def measure_parse_failures(feed: DataFrame) -> DataFrame:
 
 def feed_quality_by_file(feed: DataFrame, files: DataFrame) -> DataFrame:
     """Per delivered file: deliveries, lines, kept lines, drops by reason, and rejection."""
-    status = date_status()
-    per_line = (feed.groupBy(*LINE_KEY)
-                .agg(F.first(status, ignorenulls=False).alias("date_status"),
-                     F.max(any_bad_measure().cast("int")).alias("bad_measure")))
+    lines = distinct_lines(feed.select(*LINE_KEY, "observation_date", *S.MEASURES))
+    per_line = lines.select("source_file", date_status().alias("date_status"),
+                            any_bad_measure().cast("int").alias("bad_measure"))
     per_file = per_line.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("date_status").isNull(), 1)).alias("dated"),

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,28 +66,32 @@ def load_feed(wh: Warehouse, feed: DataFrame, label: str | None = None,
     """Load the pending files of ``feed`` into the warehouse; None when nothing is pending."""
     spark = wh.spark
     pending = pending_feed(wh, feed)
-    files = pending.select("source_file").distinct()
-    if files.isEmpty():
+    if pending.isEmpty():
         return None
     load_id = load_id or new_run_id()
 
     staged_path = wh.path("staged", load_id)
     write_staged_feed(clean_feed(pending), staged_path)
-    staged = read_staged_feed(spark, staged_path)
     wh.write("quarantine", quarantine_feed_rows(pending), load_id)
-
-    wh.write("location_dim", new_location_members(staged, wh.table("location_dim")), load_id)
-    wh.write("date_dim", new_date_members(staged, wh.table("date_dim")), load_id)
-    wh.commit(load_id, DIMENSIONS, label=label)
-
-    keyed = lookup_keys(staged, wh.table("location_dim"), wh.table("date_dim"))
-    wh.write("observation_fact",
-             keyed.select("location_id", "date_id", *S.FACT_MEASURES, "source_file", "line_number"),
-             load_id)
+    # The staged copy is read once and kept for the three passes below; a lost
+    # partition is recomputed from the staged files, never from the raw feed.
+    staged = read_staged_feed(spark, staged_path).drop("feed_note").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.write("location_dim", new_location_members(staged, wh.table("location_dim")), load_id)
+        wh.write("date_dim", new_date_members(staged, wh.table("date_dim")), load_id)
+        wh.commit(load_id, DIMENSIONS, label=label)
+
+        keyed = lookup_keys(staged, wh.table("location_dim"), wh.table("date_dim"))
+        wh.write("observation_fact",
+                 keyed.select("location_id", "date_id", *S.FACT_MEASURES, "source_file", "line_number"),
+                 load_id)
+    finally:
+        staged.unpersist()
     per_file = wh.batch("observation_fact", load_id).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("facts_appended"))
     bad = rejected_files(pending).select("source_file", F.lit(True).alias("_rejected"))
-    ledger = (files.join(per_file, "source_file", "left").join(bad, "source_file", "left")
+    ledger = (pending.select("source_file").distinct()
+              .join(per_file, "source_file", "left").join(bad, "source_file", "left")
               .select("source_file",
                       F.when(F.col("_rejected"), F.lit(REJECTED)).otherwise(F.lit(LOADED)).alias("status"),
                       F.coalesce(F.col("facts_appended"), F.lit(0)).cast("long").alias("facts_appended")))
