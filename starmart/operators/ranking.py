@@ -4,7 +4,8 @@
 every row into one task: rows are range-partitioned on the order, sorted within
 each partition, and each partition adds the row count of the partitions before
 it. Only the per-partition counts (one row per partition) are broadcast, a size
-fixed by the partition count.
+fixed by the partition count. The tagged rows are checkpointed once, so the
+counts and the rows come from the same partitioning even if a stage is rerun.
 
 ``top_k`` keeps the first k rows with a distributed take-ordered, then numbers
 those k rows.
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import ensure_checkpoint_dir
+
 
 def desc_then_name(value: str, name: str = "country_region") -> list[Column]:
     """Descending by a figure, ties by name ascending in binary (code point) order."""
@@ -29,8 +32,10 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ensure_checkpoint_dir(spark)
     tagged = (ordered.withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", "_first",

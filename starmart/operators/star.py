@@ -27,22 +27,25 @@ class Star:
     # Optional per-key fact sums shared by several reports of one run.
     location_sums: DataFrame | None = None
     date_sums: DataFrame | None = None
+    pair_sums: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def with_shared_sums(self) -> "Star":
-        """A copy whose per-location and per-date fact sums are computed once and kept.
+        """A copy whose per-location and per-date fact sums come from one scan and are kept.
 
-        The sums have one row per dimension key, so keeping them costs little,
-        and every report of a dashboard run reads them instead of the facts.
+        The facts are summed once per (location, date) pair; the per-location and
+        per-date sums are derived from that small table, so a dashboard run
+        reads the fact table once whatever the number of reports.
         """
-        loc = facts_by(self.observation_fact, ["location_id"]).persist(StorageLevel.MEMORY_AND_DISK)
-        dates = facts_by(self.observation_fact, ["date_id"]).persist(StorageLevel.MEMORY_AND_DISK)
-        return replace(self, location_sums=loc, date_sums=dates)
+        pairs = facts_by(self.observation_fact, ["location_id", "date_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        loc = resum(pairs, ["location_id"], sum_type=S.WIDE_SUM_TYPE).persist(StorageLevel.MEMORY_AND_DISK)
+        dates = resum(pairs, ["date_id"], sum_type=S.WIDE_SUM_TYPE).persist(StorageLevel.MEMORY_AND_DISK)
+        return replace(self, location_sums=loc, date_sums=dates, pair_sums=pairs)
 
     def release(self) -> None:
-        for df in (self.location_sums, self.date_sums):
+        for df in (self.location_sums, self.date_sums, self.pair_sums):
             if df is not None:
                 df.unpersist()
 
@@ -98,7 +101,8 @@ def totals_by_date_attrs(star: Star, attrs, measures=S.MEASURES) -> DataFrame:
 
 def totals_by_both(star: Star, location_attrs, date_attrs, measures=S.MEASURES) -> DataFrame:
     """Fact sums per location and date attributes; facts need both members."""
-    pre = facts_by(star.observation_fact, ["location_id", "date_id"], measures)
+    pre = star.pair_sums if star.pair_sums is not None else facts_by(
+        star.observation_fact, ["location_id", "date_id"], measures)
     joined = (pre.join(star.location_dim.select("location_id", *location_attrs), "location_id")
               .join(star.date_dim.select("date_id", *date_attrs), "date_id"))
     return resum(joined, list(location_attrs) + list(date_attrs), measures)

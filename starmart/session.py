@@ -56,6 +56,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make reliable checkpoints write below the shared root; returns the folder."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def new_run_id() -> str:
     """A sortable, unique name for one run of a job."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
