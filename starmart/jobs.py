@@ -208,6 +208,14 @@ def top_countries_by_quarter(spark, folder):
     return R.top_countries_by_quarter(star(spark, folder))
 
 
+def country_weekly_confirmed(spark, folder):
+    return R.country_weekly_confirmed(star(spark, folder))
+
+
+def province_confirmed_share(spark, folder):
+    return R.province_confirmed_share(star(spark, folder))
+
+
 # Approximate statistics and the forecast.
 def approx_distinct_locations_by_country(spark, folder):
     return approx.approx_distinct_locations_by_country(clean(spark, folder))

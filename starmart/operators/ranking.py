@@ -28,10 +28,14 @@ def desc_then_name(value: str, name: str = "country_region") -> list[Column]:
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 1, 2, 3... following ``order``, which must be a total order."""
+    """Add ``name``: 1, 2, 3... following ``order``, which must be a total order.
+
+    Without ``partitions``, adaptive execution sizes the range partitioning to
+    the data; merged partitions are contiguous ranges, so the order holds.
+    """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     ensure_checkpoint_dir(spark)
     tagged = (ordered.withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())

@@ -26,7 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schema as S
@@ -38,6 +38,7 @@ from starmart.operators.clean import (
     rejected_files,
 )
 from starmart.operators.dimensions import lookup_keys, new_date_members, new_location_members
+from starmart.operators.ranking import number_rows
 from starmart.session import new_run_id
 from starmart.sources.staging import read_staged_feed, write_staged_feed
 from starmart.sources.warehouse import DIMENSIONS, FACTS, Warehouse
@@ -130,10 +131,9 @@ def load_in_waves(wh: Warehouse, feed: DataFrame, files: DataFrame | None = None
     the committed ones. ``stop_after`` ends the run after that many commits, as
     an interruption would. Returns the number of groups committed by this run.
     """
-    order = file_order(feed, files)
-    w = Window.orderBy(F.col("first_delivered_at").asc_nulls_last(), "source_file")
-    waves = order.select("source_file", ((F.row_number().over(w) - 1) / files_per_wave)
-                         .cast("long").alias("wave"))
+    order = number_rows(file_order(feed, files),
+                        [F.col("first_delivered_at").asc_nulls_last(), F.col("source_file").asc()], "_n")
+    waves = order.select("source_file", ((F.col("_n") - 1) / files_per_wave).cast("long").alias("wave"))
     done = wh.file_ledger().select("source_file")
     todo = sorted(r["wave"] for r in waves.join(done, "source_file", "left_anti")
                   .select("wave").distinct().collect())

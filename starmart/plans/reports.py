@@ -230,6 +230,32 @@ def top_countries_by_quarter(star: Star, k: int = 3) -> DataFrame:
     return ranked.select("year", "quarter", "rank", "country_region", "total_confirmed")
 
 
+def country_weekly_confirmed(star: Star) -> DataFrame:
+    """Confirmed per country and calendar week (weeks start on Monday), with the week before.
+
+    previous_confirmed is the total of the calendar week just before, null when
+    that week has no facts; change is the difference, null likewise. Facts need
+    both members. The weekly table is small (countries x weeks), so the
+    week-before lookup is a join of it with itself shifted by seven days.
+    """
+    daily = totals_by_both(star, ["country_region"], ["full_date"], ["confirmed"])
+    weekly = (daily.groupBy("country_region", F.to_date(F.date_trunc("week", "full_date")).alias("week_start"))
+              .agg(F.sum("confirmed").cast(S.SUM_TYPE).alias("confirmed")))
+    before = weekly.select("country_region", F.date_add("week_start", 7).alias("week_start"),
+                           F.col("confirmed").alias("previous_confirmed"))
+    out = weekly.join(before, ["country_region", "week_start"], "left")
+    return out.select("country_region", "week_start", "confirmed", "previous_confirmed",
+                      (F.col("confirmed") - F.col("previous_confirmed")).cast(S.WIDE_SUM_TYPE).alias("change"))
+
+
+def province_confirmed_share(star: Star) -> DataFrame:
+    """Each province's share of its country's confirmed total; null when the country's total is 0."""
+    t = totals_by_location_attrs(star, ["country_region", "province_state"], ["confirmed"])
+    country_total = F.sum("confirmed").over(Window.partitionBy("country_region"))
+    return t.select("country_region", "province_state", "confirmed",
+                    percent_or_null("confirmed", country_total).alias("share_pct"))
+
+
 # The star tables are queried by name; the country is a bound parameter.
 BOUND_COUNTRY_QUERY = """
 SELECT CAST(:country AS STRING) AS country_region,
@@ -373,3 +399,15 @@ TOP_COUNTRIES_BY_QUARTER_SQL = f"""SELECT year, quarter,
   country_region, total_confirmed
 FROM (SELECT d.year, d.quarter, l.country_region, {_d28('SUM(f.confirmed)')} AS total_confirmed
       FROM {_FACT_BOTH} GROUP BY d.year, d.quarter, l.country_region) QUALIFY rank <= 3"""
+
+COUNTRY_WEEKLY_CONFIRMED_SQL = f"""WITH weekly AS (
+  SELECT l.country_region, CAST(date_trunc('week', d.full_date) AS DATE) AS week_start,
+         {_d28('SUM(f.confirmed)')} AS confirmed
+  FROM {_FACT_BOTH} GROUP BY l.country_region, CAST(date_trunc('week', d.full_date) AS DATE))
+SELECT w.country_region, w.week_start, w.confirmed, p.confirmed AS previous_confirmed,
+  CAST(w.confirmed - p.confirmed AS DECIMAL(38,4)) AS change
+FROM weekly w LEFT JOIN weekly p ON p.country_region = w.country_region AND p.week_start = w.week_start - INTERVAL 7 DAY"""
+
+PROVINCE_CONFIRMED_SHARE_SQL = f"""SELECT country_region, province_state, confirmed,
+  CAST(confirmed AS DOUBLE) / nullif(CAST(SUM(confirmed) OVER (PARTITION BY country_region) AS DOUBLE), 0) * 100 AS share_pct
+FROM ({PROVINCE_TOTALS_SQL})"""
