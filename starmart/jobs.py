@@ -27,18 +27,22 @@ DEFAULT_POSITION = 1
 
 
 def feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw feed lines, every field as text."""
     return spark.read.parquet(f"{folder}/feed_rows.parquet")
 
 
 def feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery manifest: one row per delivery of a feed file."""
     return spark.read.parquet(f"{folder}/feed_files.parquet")
 
 
 def star(spark: SparkSession, folder: str) -> Star:
+    """The star as earlier loads left it."""
     return read_star(spark, folder)
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's staged rows."""
     return C.clean_feed(feed_rows(spark, folder))
 
 
@@ -84,152 +88,189 @@ def write_staged_csv(spark, folder):
 
 # Feed previews and delivery audits.
 def feed_daily_confirmed(spark, folder):
+    """Clean rows and confirmed total per observed day, to preview a batch before loading."""
     return FR.feed_daily_confirmed(clean(spark, folder))
 
 
 def feed_country_totals(spark, folder):
+    """Clean rows and measure sums per exact country of the feed, before loading."""
     return FR.feed_country_totals(clean(spark, folder))
 
 
 def redelivered_files(spark, folder):
+    """Files delivered more than once, with first and last delivery times."""
     return FR.redelivered_files(feed_files(spark, folder))
 
 
 def feed_manifest_check(spark, folder):
+    """Files listed without data lines, and files with lines but missing from the manifest."""
     return FR.feed_manifest_check(feed_rows(spark, folder), feed_files(spark, folder))
 
 
 def repeated_feed_lines(spark, folder):
+    """Groups of lines in one file that repeat the same content under different line numbers."""
     return FR.repeated_feed_lines(feed_rows(spark, folder))
 
 
 def late_feed_rows(spark, folder):
+    """Clean lines observing a day more than seven days before their file's nominal date."""
     return FR.late_feed_rows(clean(spark, folder), feed_files(spark, folder))
 
 
 # Reports over the star.
 def daily_confirmed(spark, folder):
+    """Worldwide confirmed per observed day, for the trend chart."""
     return R.daily_confirmed(star(spark, folder))
 
 
 def top_confirmed(spark, folder):
+    """The ten countries with the most confirmed cases."""
     return R.top_confirmed(star(spark, folder))
 
 
 def deaths_by_country(spark, folder):
+    """Every country's deaths, highest first, ranked."""
     return R.deaths_by_country(star(spark, folder))
 
 
 def deaths_share(spark, folder):
+    """Top five countries by deaths plus a remainder slice, with shares, for the donut chart."""
     return R.deaths_share(star(spark, folder))
 
 
 def top_fatality_rate(spark, folder):
+    """Ten highest deaths per 100 confirmed among countries above 50,000 confirmed."""
     return R.top_fatality_rate(star(spark, folder))
 
 
 def top_recovered(spark, folder):
+    """The ten countries with the most recoveries."""
     return R.top_recovered(star(spark, folder))
 
 
 def country_list(spark, folder):
+    """Sorted, numbered list of the countries of the location dimension."""
     return R.country_list(star(spark, folder))
 
 
 def member_at_position(spark, folder, position: int = DEFAULT_POSITION):
+    """The country at a 1-based position of the country list; none out of range."""
     return R.member_at_position(star(spark, folder), position)
 
 
 def country_profile(spark, folder, country: str = DEFAULT_COUNTRY):
+    """One country's totals and recovery rate."""
     return R.country_profile(star(spark, folder), country)
 
 
 def country_card(spark, folder, position: int = DEFAULT_POSITION):
+    """The display text of the profile at a country list position."""
     return R.country_card(star(spark, folder), position)
 
 
 def country_profiles_all(spark, folder):
+    """The profile of every country with facts, for a batch export."""
     return R.country_profiles_all(star(spark, folder))
 
 
 def country_cards_all(spark, folder):
+    """Display cards for every list position whose country has facts."""
     return R.country_cards_all(star(spark, folder))
 
 
 def global_kpis(spark, folder):
+    """Worldwide totals over every fact, for the headline tiles."""
     return R.global_kpis(star(spark, folder))
 
 
 def bound_country_query(spark, folder, country: str = DEFAULT_COUNTRY):
+    """A country's sums from SQL over the star, the country passed as a bound parameter."""
     return R.bound_country_query(spark, star(spark, folder), country)
 
 
 def country_summary(spark, folder):
+    """One row per country: totals, both rates, both ranks and its share of deaths."""
     return R.country_summary(star(spark, folder))
 
 
 def fatality_rate_all_countries(spark, folder):
+    """Deaths per 100 confirmed for every country, no floor and no limit."""
     return R.fatality_rate_all_countries(star(spark, folder))
 
 
 def recovery_rate_by_country(spark, folder):
+    """Recoveries per 100 confirmed for every country, 0 unless confirmed is positive."""
     return R.recovery_rate_by_country(star(spark, folder))
 
 
 def countries_above_floor(spark, folder):
+    """Countries whose confirmed total is strictly above 50,000."""
     return R.countries_above_floor(star(spark, folder))
 
 
 def country_confirmed_share(spark, folder):
+    """Each country's share of all confirmed cases."""
     return R.country_confirmed_share(star(spark, folder))
 
 
 def province_totals(spark, folder):
+    """Totals per province within each country."""
     return R.province_totals(star(spark, folder))
 
 
 def country_daily_series(spark, folder):
+    """Per country and day totals, the series behind per-country trend charts."""
     return R.country_daily_series(star(spark, folder))
 
 
 def running_confirmed_by_country(spark, folder):
+    """Cumulative confirmed per country over its observed days."""
     return R.running_confirmed_by_country(star(spark, folder))
 
 
 def totals_by_month(spark, folder):
+    """Worldwide totals per calendar month."""
     return R.totals_by_month(star(spark, folder))
 
 
 def totals_by_quarter(spark, folder):
+    """Worldwide totals per calendar quarter."""
     return R.totals_by_quarter(star(spark, folder))
 
 
 def top_countries_by_quarter(spark, folder):
+    """The three countries with the most confirmed in each quarter."""
     return R.top_countries_by_quarter(star(spark, folder))
 
 
 def country_weekly_confirmed(spark, folder):
+    """Each country's confirmed per calendar week, with the week before and the change."""
     return R.country_weekly_confirmed(star(spark, folder))
 
 
 def province_confirmed_share(spark, folder):
+    """Each province's share of its country's confirmed total."""
     return R.province_confirmed_share(star(spark, folder))
 
 
 # Approximate statistics and the forecast.
 def approx_distinct_locations_by_country(spark, folder):
+    """Estimated number of distinct provinces per country of the feed."""
     return approx.approx_distinct_locations_by_country(clean(spark, folder))
 
 
 def approx_confirmed_quantiles_by_country(spark, folder):
+    """Approximate median and 90th percentile of per-fact confirmed per country."""
     return approx.approx_confirmed_quantiles_by_country(star(spark, folder))
 
 
 def approx_heavy_countries(spark, folder):
+    """Countries sending at least 1% of the clean lines, with estimated counts, in one pass."""
     return approx.approx_heavy_countries(clean(spark, folder))
 
 
 def forecast_confirmed_by_country(spark, folder):
+    """Each country's daily confirmed for the next seven days from a linear trend."""
     return FC.forecast_confirmed_by_country(star(spark, folder))
 
 
@@ -240,18 +281,22 @@ def reconcile_totals(spark, folder):
 
 
 def reconcile_all_measures(spark, folder):
+    """Each measure's clean feed total against the fact table as given."""
     return I.reconcile(clean(spark, folder), star(spark, folder).observation_fact)
 
 
 def star_integrity_check(spark, folder):
+    """Counts of orphan facts, duplicate members, negative measures and repeated facts."""
     return I.star_integrity_check(star(spark, folder))
 
 
 def orphan_facts(spark, folder):
+    """Fact keys without a dimension member, with their facts and confirmed."""
     return I.orphan_facts(star(spark, folder))
 
 
 def duplicate_fact_rows(spark, folder):
+    """Fact rows stored more than once, with the number of copies."""
     return I.duplicate_fact_rows(star(spark, folder))
 
 
@@ -287,10 +332,12 @@ def etl_feed_to_star(spark, folder):
 
 
 def location_dim_after_load(spark, folder):
+    """The location dimension after a load of the feed into the star."""
     return _loaded_warehouse(spark, folder, "etl").table("location_dim")
 
 
 def date_dim_after_load(spark, folder):
+    """The date dimension after a load of the feed into the star."""
     return _loaded_warehouse(spark, folder, "etl").table("date_dim")
 
 
@@ -308,10 +355,12 @@ def load_star_batch(spark, folder):
 
 
 def daily_confirmed_after_load(spark, folder):
+    """The daily trend as it reads once the feed is loaded."""
     return R.daily_confirmed(_loaded_warehouse(spark, folder, "etl").star())
 
 
 def top_confirmed_after_load(spark, folder):
+    """The top-ten ranking as it reads once the feed is loaded."""
     return R.top_confirmed(_loaded_warehouse(spark, folder, "etl").star())
 
 
@@ -334,6 +383,7 @@ def initial_load(spark, folder):
 
 
 def reconcile_initial_load(spark, folder):
+    """Clean feed totals against a warehouse freshly loaded from that feed."""
     return I.reconcile(clean(spark, folder), _initial(spark, folder).table("observation_fact"))
 
 
@@ -367,9 +417,11 @@ def dashboard_reports(spark, folder):
 
 
 def web_page_snapshot(spark, folder, country: str = DEFAULT_COUNTRY):
+    """The web page data for one country: totals, four chart reports and the profile."""
     return X.web_page_snapshot(star(spark, folder), country)
 
 
 def export_reports(spark, folder):
+    """Save every dashboard and web page report as its own table; rows saved per report."""
     store = X.ReportStore(spark, f"{run_folder(spark, 'exports')}")
     return X.export_reports(star(spark, folder), store)

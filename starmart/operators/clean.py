@@ -58,11 +58,15 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(LINE_KEY)
 
 
-def clean_feed(feed: DataFrame) -> DataFrame:
-    """Staged rows: one per distinct kept line of the feed, typed as the load stores them."""
+def clean_feed(feed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """Staged rows: one per distinct kept line of the feed, typed as the load stores them.
+
+    ``rejected`` is the feed's ``rejected_files`` when the caller already has it.
+    """
+    rejected = rejected if rejected is not None else rejected_files(feed)
     dated = (distinct_lines(feed).withColumn("last_update", parse_observation_date("observation_date"))
              .filter(F.col("last_update").isNotNull()))
-    lines = dated.join(rejected_files(feed).select("source_file"), "source_file", "left_anti")
+    lines = dated.join(rejected.select("source_file"), "source_file", "left_anti")
     return lines.select(
         "source_file",
         "line_number",
@@ -86,15 +90,16 @@ def parse_observation_dates(feed: DataFrame) -> DataFrame:
             .select("raw_date", parse_observation_date("raw_date").alias("parsed_date")))
 
 
-def quarantine_feed_rows(feed: DataFrame) -> DataFrame:
+def quarantine_feed_rows(feed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Every distinct line the load leaves out, with the reason.
 
     A line of a rejected file is 'rejected_file' whatever its date; otherwise
     the date decides: 'sentinel_date' for '0', 'missing_date' for a missing
     value, 'bad_date' for text that is not an accepted date.
     """
+    rejected = rejected if rejected is not None else rejected_files(feed)
     lines = distinct_lines(feed.select(*LINE_KEY, "observation_date"))
-    flagged = lines.join(rejected_files(feed).select("source_file", F.lit(True).alias("_rejected")),
+    flagged = lines.join(rejected.select("source_file", F.lit(True).alias("_rejected")),
                          "source_file", "left")
     reason = F.when(F.col("_rejected"), F.lit(S.REJECTED_FILE)).otherwise(date_status())
     return (flagged.select("source_file", "line_number", reason.alias("reason"), "observation_date")

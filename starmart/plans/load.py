@@ -37,7 +37,7 @@ from starmart.operators.clean import (
     quarantine_feed_rows,
     rejected_files,
 )
-from starmart.operators.dimensions import lookup_keys, new_date_members, new_location_members
+from starmart.operators.dimensions import date_parts, lookup_keys, new_date_members, new_location_members
 from starmart.operators.ranking import number_rows
 from starmart.session import new_run_id
 from starmart.sources.staging import read_staged_feed, write_staged_feed
@@ -65,15 +65,25 @@ def pending_feed(wh: Warehouse, feed: DataFrame) -> DataFrame:
 def load_feed(wh: Warehouse, feed: DataFrame, label: str | None = None,
               load_id: str | None = None) -> LoadResult | None:
     """Load the pending files of ``feed`` into the warehouse; None when nothing is pending."""
-    spark = wh.spark
     pending = pending_feed(wh, feed)
     if pending.isEmpty():
         return None
     load_id = load_id or new_run_id()
+    # The rejected files are a few rows; found once, they serve the clean feed,
+    # the quarantine and the ledger.
+    bad_files = rejected_files(pending).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _load_pending(wh, pending, bad_files, label, load_id)
+    finally:
+        bad_files.unpersist()
+
 
+def _load_pending(wh: Warehouse, pending: DataFrame, bad_files: DataFrame, label: str | None,
+                  load_id: str) -> LoadResult:
+    spark = wh.spark
     staged_path = wh.path("staged", load_id)
-    write_staged_feed(clean_feed(pending), staged_path)
-    wh.write("quarantine", quarantine_feed_rows(pending), load_id)
+    write_staged_feed(clean_feed(pending, bad_files), staged_path)
+    wh.write("quarantine", quarantine_feed_rows(pending, bad_files), load_id)
     # The staged copy is read once and kept for the three passes below; a lost
     # partition is recomputed from the staged files, never from the raw feed.
     staged = read_staged_feed(spark, staged_path).drop("feed_note").persist(StorageLevel.MEMORY_AND_DISK)
@@ -90,7 +100,7 @@ def load_feed(wh: Warehouse, feed: DataFrame, label: str | None = None,
         staged.unpersist()
     per_file = wh.batch("observation_fact", load_id).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("facts_appended"))
-    bad = rejected_files(pending).select("source_file", F.lit(True).alias("_rejected"))
+    bad = bad_files.select("source_file", F.lit(True).alias("_rejected"))
     ledger = (pending.select("source_file").distinct()
               .join(per_file, "source_file", "left").join(bad, "source_file", "left")
               .select("source_file",
@@ -104,7 +114,7 @@ def load_feed(wh: Warehouse, feed: DataFrame, label: str | None = None,
 
 def loaded_rows(wh: Warehouse, load_ids: DataFrame | None = None) -> DataFrame:
     """Facts appended by committed loads, with their natural keys and lineage."""
-    facts = wh.batches("observation_fact", S.FACT_SCHEMA)
+    facts = wh.batches("observation_fact")
     if load_ids is not None:
         facts = facts.join(load_ids, "load_id", "left_semi")
     loc = wh.table("location_dim")
@@ -147,20 +157,19 @@ def load_in_waves(wh: Warehouse, feed: DataFrame, files: DataFrame | None = None
     return committed
 
 
-def replay_daily_loads(wh: Warehouse, feed: DataFrame, files: DataFrame) -> DataFrame:
-    """Load the feed as daily loads in delivery order; members with the day that added them.
-
-    Files are grouped by the UTC day of their earliest delivery; unlisted files
-    form a last group. Each group is one load building on the state the previous
-    one left. first_load_day is null for members that existed before.
-    """
+def _day_groups(feed: DataFrame, files: DataFrame) -> tuple[DataFrame, list]:
+    """Each feed file's load day (UTC day of its earliest delivery); unlisted files form a last group."""
     order = file_order(feed, files).withColumn("day", F.to_date("first_delivered_at"))
     days = [r["day"] for r in order.select("day").distinct().collect()]
     days = sorted(d for d in days if d is not None) + ([None] if None in days else [])
-    for day in days:
-        names = order.filter(F.col("day") == F.lit(day) if day is not None else F.col("day").isNull())
-        load_feed(wh, feed.join(names.select("source_file"), "source_file", "left_semi"),
-                  label=day.isoformat() if day is not None else "unlisted")
+    return order.select("source_file", "day"), days
+
+
+def _label(day) -> str:
+    return day.isoformat() if day is not None else "unlisted"
+
+
+def _first_load_days(wh: Warehouse) -> DataFrame:
     labels = wh.committed(DIMENSIONS).select(
         "load_id", F.when(F.col("label") != "unlisted", F.to_date("label")).alias("first_load_day"))
     members = wh.table_with_load("location_dim")
@@ -168,8 +177,96 @@ def replay_daily_loads(wh: Warehouse, feed: DataFrame, files: DataFrame) -> Data
             .select("location_id", "province_state", "country_region", "first_load_day"))
 
 
+def replay_in_sequence(wh: Warehouse, feed: DataFrame, files: DataFrame) -> DataFrame:
+    """The daily replay as one load per day, each run after the previous one."""
+    groups, days = _day_groups(feed, files)
+    for day in days:
+        names = groups.filter(F.col("day") == F.lit(day) if day is not None else F.col("day").isNull())
+        load_feed(wh, feed.join(names.select("source_file"), "source_file", "left_semi"), label=_label(day))
+    return _first_load_days(wh)
+
+
+def replay_daily_loads(wh: Warehouse, feed: DataFrame, files: DataFrame) -> DataFrame:
+    """Load the feed as daily loads in delivery order; members with the day that added them.
+
+    Files are grouped by the UTC day of their earliest delivery; unlisted files
+    form a last group. Loading the groups one after another gives each new
+    member the first day whose clean rows hold it, and keys above every key
+    present before that day, numbered in natural-key order. That outcome is
+    computed here in one pass: new members are numbered by (first day, natural
+    key) after the current maximum. Each day's new members, facts, file ledger
+    and quarantine are then written as that day's own batch, the days'
+    dimensions are published before any of their facts, and the result equals
+    ``replay_in_sequence``. first_load_day is null for members that existed before.
+    """
+    spark = wh.spark
+    groups, days = _day_groups(feed, files)
+    if not days:
+        return _first_load_days(wh)
+    run = new_run_id()
+    day_ids = spark.createDataFrame(
+        [(i, d, f"{run}-{i:05d}", _label(d)) for i, d in enumerate(days)],
+        "grp int, day date, load_id string, label string")
+    file_groups = groups.join(day_ids, groups["day"].eqNullSafe(day_ids["day"])).select(
+        "source_file", "grp", "load_id")
+    pending = pending_feed(wh, feed).join(file_groups, "source_file")
+    bad_files = rejected_files(pending).persist(StorageLevel.MEMORY_AND_DISK)
+    staged_path = wh.path("staged", run)
+    clean = clean_feed(pending, bad_files).join(file_groups, "source_file")
+    clean.write.mode("errorifexists").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+
+    def first_seen(candidates: DataFrame, keys, dim_df: DataFrame) -> DataFrame:
+        firsts = candidates.groupBy(*keys).agg(F.min("grp").alias("grp"))
+        return firsts.join(dim_df.select(*keys), list(keys), "left_anti")
+
+    loc_now = wh.table("location_dim")
+    new_loc = first_seen(staged.select("province_state", F.col("country").alias("country_region"), "grp"),
+                         ["province_state", "country_region"], loc_now)
+    top_loc = loc_now.select(F.coalesce(F.max("location_id"), F.lit(0)).cast("long")).scalar()
+    new_loc = number_rows(new_loc, [F.col("grp").asc(), F.col("country_region").asc(),
+                                    F.col("province_state").asc()], "_seq")
+    new_loc = new_loc.select((top_loc + F.col("_seq")).cast("long").alias("location_id"),
+                             "province_state", "country_region", "grp")
+
+    date_now = wh.table("date_dim")
+    new_dates = first_seen(staged.select(F.col("last_update").alias("full_date"), "grp"), ["full_date"], date_now)
+    top_date = date_now.select(F.coalesce(F.max("date_id"), F.lit(0)).cast("long")).scalar()
+    new_dates = number_rows(date_parts(new_dates), [F.col("grp").asc(), F.col("full_date").asc()], "_seq")
+    new_dates = new_dates.select((top_date + F.col("_seq")).cast("long").alias("date_id"),
+                                 "full_date", "day", "month", "year", "quarter", "grp")
+
+    def write_by_day(name: str, df: DataFrame) -> None:
+        (df.join(F.broadcast(day_ids.select("grp", "load_id")), "grp").drop("grp")
+         .write.mode("append").partitionBy("load_id").parquet(wh.path(name)))
+
+    write_by_day("location_dim", new_loc)
+    write_by_day("date_dim", new_dates)
+    wh.commit_many([(r["load_id"], DIMENSIONS, None, r["label"]) for r in day_ids.collect()])
+
+    keyed = lookup_keys(staged, wh.table("location_dim"), wh.table("date_dim"))
+    write_by_day("observation_fact",
+                 keyed.select("location_id", "date_id", *S.FACT_MEASURES, "source_file", "line_number", "grp"))
+    write_by_day("quarantine", quarantine_feed_rows(pending, bad_files).join(
+        file_groups.select("source_file", "grp"), "source_file"))
+    facts = spark.read.parquet(wh.path("observation_fact")).join(
+        F.broadcast(day_ids.select("load_id")), "load_id", "left_semi")
+    per_file = facts.groupBy("source_file").agg(F.count(F.lit(1)).alias("facts_appended"))
+    bad = bad_files.select("source_file", F.lit(True).alias("_rejected"))
+    ledger = (pending.select("source_file", "grp").distinct()
+              .join(per_file, "source_file", "left").join(bad, "source_file", "left")
+              .select("source_file", "grp",
+                      F.when(F.col("_rejected"), F.lit(REJECTED)).otherwise(F.lit(LOADED)).alias("status"),
+                      F.coalesce(F.col("facts_appended"), F.lit(0)).cast("long").alias("facts_appended")))
+    write_by_day("file_ledger", ledger)
+    bad_files.unpersist()
+    counts = {r["load_id"]: r["n"] for r in facts.groupBy("load_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    wh.commit_many([(r["load_id"], FACTS, counts.get(r["load_id"], 0), r["label"]) for r in day_ids.collect()])
+    return _first_load_days(wh)
+
+
 def fresh_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """A warehouse with empty star tables, as the original job starts from."""
+    """A warehouse with empty star tables, for a first load into a fresh warehouse."""
     return Warehouse(spark, root, base=None)
 
 

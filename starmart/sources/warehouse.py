@@ -45,6 +45,18 @@ FILE_LEDGER_SCHEMA = T.StructType([
     T.StructField("facts_appended", T.LongType()),
 ])
 
+# Rows of a fact batch carry the line they came from.
+FACT_BATCH_SCHEMA = T.StructType(S.FACT_SCHEMA.fields + [
+    T.StructField("source_file", T.StringType()), T.StructField("line_number", T.LongType())])
+
+BATCH_SCHEMAS = {
+    "location_dim": S.LOCATION_DIM_SCHEMA,
+    "date_dim": S.DATE_DIM_SCHEMA,
+    "observation_fact": FACT_BATCH_SCHEMA,
+    "file_ledger": FILE_LEDGER_SCHEMA,
+    "quarantine": S.QUARANTINE_SCHEMA,
+}
+
 # Stage that publishes each stored table.
 TABLE_STAGE = {
     "location_dim": DIMENSIONS,
@@ -65,13 +77,6 @@ class Warehouse:
         p = f"{self.root}/{name}"
         return f"{p}/load_id={load_id}" if load_id else p
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            empty = T.StructType(schema.fields + [T.StructField("load_id", T.StringType())])
-            return self.spark.createDataFrame([], empty)
-
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits"))
@@ -81,14 +86,31 @@ class Warehouse:
     def committed(self, stage: str) -> DataFrame:
         return self.commits().filter(F.col("stage") == stage).select("load_id", "label")
 
+    def committed_ids(self, stage: str) -> list[str]:
+        """Loads committed for a stage: one small row per load, read on the driver."""
+        return sorted(r["load_id"] for r in self.committed(stage).select("load_id").collect())
+
     def batches(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Committed batches of a stored table, with their load_id."""
-        schema = schema or S.STAR_SCHEMAS.get(name) or FILE_LEDGER_SCHEMA
-        rows = self._read(self.path(name), schema)
-        return rows.join(self.committed(TABLE_STAGE.get(name, FACTS)).select("load_id"), "load_id", "left_semi")
+        """Committed batches of a stored table, with their load_id.
+
+        The committed load ids are a partition filter, so Spark reads only the
+        folders of committed loads; a batch left by a stopped load is skipped.
+        """
+        schema = schema or BATCH_SCHEMAS[name]
+        with_id = T.StructType(schema.fields + [T.StructField("load_id", T.StringType())])
+        ids = self.committed_ids(TABLE_STAGE.get(name, FACTS))
+        if not ids:
+            return self.spark.createDataFrame([], with_id)
+        try:
+            rows = self.spark.read.schema(with_id).parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], with_id)
+        return rows.filter(F.col("load_id").isin(ids))
 
     def batch(self, name: str, load_id: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name, load_id))
+        schema = BATCH_SCHEMAS.get(name)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.path(name, load_id))
 
     def table(self, name: str) -> DataFrame:
         """The current star table: the base rows plus every committed batch."""
@@ -119,10 +141,14 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(self.path(name, load_id))
 
     def commit(self, load_id: str, stage: str, rows: int | None = None, label: str | None = None) -> None:
-        marker = self.spark.createDataFrame(
-            [(load_id, stage, rows, label, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-            COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("append").parquet(self.path("_commits"))
+        self.commit_many([(load_id, stage, rows, label)])
+
+    def commit_many(self, markers: list[tuple]) -> None:
+        """Publish several loads' stage at once: one marker file, one atomic commit."""
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        rows = [(load_id, stage, rows, label, now) for load_id, stage, rows, label in markers]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.path("_commits"))
 
 
 def publish_star(spark: SparkSession, star: Star, root: str, load_id: str) -> Warehouse:

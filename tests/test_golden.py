@@ -15,7 +15,6 @@ from starmart.operators import clean as C
 from starmart.plans import integrity as I
 from starmart.plans import load as L
 from starmart.plans import reports as R
-from starmart.sources.warehouse import Warehouse
 
 DIRTY_FEED = [
     ("06/01/2020", "North", "Aland", "40000", "2000", "10000"),
