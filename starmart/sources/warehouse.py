@@ -13,7 +13,8 @@ members.
 
 The base star, the tables as earlier loads left them, is read as it is and is
 never rewritten; the current table is the base plus the committed batches.
-One writer at a time is assumed.
+One writer at a time is assumed; that writer keeps the committed load ids it
+last read and reads them again after each of its commits.
 """
 
 from __future__ import annotations
@@ -72,6 +73,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        # Committed load ids per stage, as last read; the single writer drops
+        # this whenever it commits.
+        self._committed: dict[str, list[str]] = {}
 
     def path(self, name: str, load_id: str | None = None) -> str:
         p = f"{self.root}/{name}"
@@ -88,7 +92,10 @@ class Warehouse:
 
     def committed_ids(self, stage: str) -> list[str]:
         """Loads committed for a stage: one small row per load, read on the driver."""
-        return sorted(r["load_id"] for r in self.committed(stage).select("load_id").collect())
+        if stage not in self._committed:
+            self._committed[stage] = sorted(
+                r["load_id"] for r in self.committed(stage).select("load_id").collect())
+        return self._committed[stage]
 
     def batches(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Committed batches of a stored table, with their load_id.
@@ -147,8 +154,10 @@ class Warehouse:
         """Publish several loads' stage at once: one marker file, one atomic commit."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(load_id, stage, rows, label, now) for load_id, stage, rows, label in markers]
+        self._committed.clear()
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path("_commits"))
+        self._committed.clear()
 
 
 def publish_star(spark: SparkSession, star: Star, root: str, load_id: str) -> Warehouse:
