@@ -68,7 +68,7 @@ def with_fingerprint(docs: DataFrame, id_col: str, text_col: str, shingle_words:
 
 def _splits(rows: int, max_bits: int) -> list[list[tuple[int, int]]]:
     """For each choice of blocks to agree on: the (shift, width) of its bit ranges."""
-    blocks = max_bits + 1
+    blocks = max_bits + 2
     while blocks < 2 * max_bits and rows >> (BITS * (blocks - max_bits) // blocks) > 32:
         blocks += 1
     edges = [BITS * i // blocks for i in range(blocks + 1)]
