@@ -17,49 +17,70 @@ from pyspark.sql import functions as F
 from starmart.llm.common import stored
 
 LENGTHS = (3, 4, 5)  # bytes of an n-gram
-BINS = 1 << 20  # n-grams are hashed to so many features
+SLOTS = 1 << 20
 
 
-def gram_bins(text: bytes | None) -> np.ndarray:
-    """The feature of every n-gram of a text, repeats included; white space is one blank and A-Z is lower case."""
+def grams(text: bytes | None) -> np.ndarray:
+    """Every n-gram within a word and the blanks around it, repeats included, as its bytes in one integer.
+
+    Words are runs without ASCII white space, with A-Z in lower case.
+    """
     line = b" " + b" ".join((text or b"").lower().split()) + b" "
-    letters = np.frombuffer(line, np.uint8).astype(np.uint64)
+    letters = np.frombuffer(line, np.uint8).astype(np.int64)
     out, now = [], letters
     for n in range(1, max(LENGTHS)):
-        now = (now[:-1] << np.uint64(8)) | letters[n:]
+        now = (now[:-1] << 8) | letters[n:]
         if n + 1 in LENGTHS:
-            out.append((now * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44))
-    return np.concatenate(out).astype(np.int64)
+            inside = now >> 8 & ((1 << 8 * (n - 1)) - 1)  # without its first and last byte
+            blank = np.zeros(len(now), dtype=bool)
+            for at in range(n - 1):
+                blank |= (inside >> 8 * at & 255) == 32
+            out.append(now[~blank])
+    return np.concatenate(out)
+
+
+def _slot(found: np.ndarray) -> np.ndarray:
+    return (found * 0x9E3779B1) >> 12 & (SLOTS - 1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``feature`` maps a bin to its place in ``weights`` (-1: unused); weights already hold the ratios."""
-    feature: np.ndarray
+    """Sorted ``features`` with their weights, ratios included; ``slots`` rules out most other n-grams at once."""
+    features: np.ndarray
     weights: np.ndarray
     bias: float
+    slots: np.ndarray
 
     def used(self, text: bytes | None) -> np.ndarray:
-        found = self.feature[gram_bins(text)]
-        return np.unique(found[found >= 0])
+        """Places of the features that a text has."""
+        found = grams(text)
+        found = np.unique(found[self.slots[_slot(found)]])
+        return np.flatnonzero(np.isin(self.features, found))
 
     def score(self, text: bytes | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.weights[self.used(text)].sum() + self.bias, -700, 700))))
 
 
+def _model(features: np.ndarray, weights: np.ndarray, bias: float) -> ToxicityModel:
+    slots = np.zeros(SLOTS, dtype=bool)
+    slots[_slot(features)] = True
+    return ToxicityModel(features, weights, bias, slots)
+
+
 def _class_counts(labelled: DataFrame) -> DataFrame:
-    """(bin, toxic, other): labelled documents of each class that hold the feature."""
+    """(gram, toxic, other): labelled documents of each class that hold the n-gram."""
     def count(batches):
         for batch in batches:
-            seen = np.zeros((2, BINS), dtype=np.int64)
+            seen = ([np.zeros(0, np.int64)], [np.zeros(0, np.int64)])
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                seen[label][np.unique(gram_bins(text.as_py()))] += 1
-            bins = np.flatnonzero(seen.any(axis=0))
-            yield pa.RecordBatch.from_arrays([pa.array(bins), pa.array(seen[1, bins]), pa.array(seen[0, bins])],
-                                             names=["bin", "toxic", "other"])
+                seen[label].append(np.unique(grams(text.as_py())))
+            for label in (0, 1):
+                found, counts = np.unique(np.concatenate(seen[label]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts * label), pa.array(counts * (1 - label))],
+                                                 names=["gram", "toxic", "other"])
 
-    return (labelled.select("text", "label").mapInArrow(count, "bin long, toxic long, other long")
-            .groupBy("bin").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    return (labelled.select("text", "label").mapInArrow(count, "gram long, toxic long, other long")
+            .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
 def _fit(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
@@ -90,35 +111,36 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, ridge:
 
 def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic", sample_rows: int = 40_000,
-                   max_features: int = 20_000, min_chi2: float = 20.0, ridge: float = 1.0) -> ToxicityModel:
+                   max_features: int = 2_000, least_link: float = 0.03, ridge: float = 10.0) -> ToxicityModel:
     """Fit the classifier on documents that ``labels`` (id, 0 or 1) marks.
 
     At most about ``sample_rows`` labels are used, taken evenly by a hash of
     their id, so their table is small enough to send to every task and no text
-    is shuffled. N-grams whose share differs between the classes by chance
-    alone (chi-square under ``min_chi2``) are left out, and the
-    ``max_features`` most telling ones kept. Rows with a null id, text or label
-    don't count. Without documents of both classes every text scores 0.
+    is shuffled. Copies of a text count once, with the label most of them have.
+    An n-gram is used if it and the label are linked (chi-square per document
+    of ``least_link`` or more), so that a few wrongly labelled documents can't
+    make their own words toxic; of more than ``max_features``, the most telling
+    are kept. Rows with a null id, text or label don't count. Without documents
+    of both classes every text scores 0.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
         "id is not null and label in (0, 1)")
     share = min(1.0, sample_rows / max(1, marked.count()))
     chosen = marked.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("text is not null")
-    rows = stored(spark, texts.join(F.broadcast(chosen), "id").select("text", "label"), "toxicity-sample")
+    rows = stored(spark, texts.join(F.broadcast(chosen), "id").groupBy("text")
+                  .agg((F.avg("label") >= 0.5).cast("int").alias("label")), "toxicity-sample")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    feature = np.full(BINS, -1, dtype=np.int32)
     if len(sizes) < 2:
-        return ToxicityModel(feature, np.zeros(0), -700.0)
+        return _model(np.zeros(0, np.int64), np.zeros(0), -700.0)
     n1, n0 = sizes[1], sizes[0]
     a, b = F.col("toxic").cast("double"), F.col("other").cast("double")
     chi2 = (n1 + n0) * F.pow(a * n0 - b * n1, F.lit(2)) / ((a + b) * (n1 + n0 + 1 - a - b) * float(n1) * float(n0))
-    kept = (_class_counts(rows).withColumn("chi2", chi2).where(F.col("chi2") >= min_chi2)
-            .orderBy(F.desc("chi2"), "bin").limit(max_features).collect())
-    bins, toxic, other = (np.array([r[k] for r in kept], dtype=np.int64) for k in ("bin", "toxic", "other"))
-    feature[bins] = np.arange(len(bins))
+    kept = (_class_counts(rows).withColumn("chi2", chi2).where(F.col("chi2") >= least_link * (n1 + n0))
+            .orderBy(F.desc("chi2"), "gram").limit(max_features).collect())
+    features, toxic, other = np.array(sorted(tuple(r)[:3] for r in kept), dtype=np.int64).reshape(-1, 3).T
     ratios = np.log((toxic + 1) / (n1 + 2)) - np.log((other + 1) / (n0 + 2))
-    shared = spark.sparkContext.broadcast(ToxicityModel(feature, ratios, 0.0))
+    shared = spark.sparkContext.broadcast(_model(features, ratios, 0.0))
 
     @F.arrow_udf("array<int>")
     def used(values: pa.Array) -> pa.Array:
@@ -127,7 +149,7 @@ def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_c
     sample = rows.select(used("text").alias("used"), "label").collect()
     weights, bias = _fit([np.array(r["used"], dtype=np.int64) for r in sample],
                          np.array([r["label"] for r in sample], dtype=float), ratios, ridge)
-    return ToxicityModel(feature, weights, bias)
+    return _model(features, weights, bias)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
