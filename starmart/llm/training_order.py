@@ -57,15 +57,16 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 def write_in_training_order(spark: SparkSession, docs: DataFrame, tokenizer_path: str, key: int, folder: str,
-                            length: int = 512, end_id: int = 2, id_col: str = "doc_id",
+                            length: int = 512, end_id: int = 2, id_bytes: int = 2, id_col: str = "doc_id",
                             text_col: str = "text") -> DataFrame:
     """Cut documents into sequences of up to ``length`` ids and write them to shards in permuted order.
 
     Returns a row for each sequence: (id, piece, n_tokens, ids_crc32, slot,
     shard, path, position). ``slot`` runs from 0 over all shards, ``position``
-    within the file at ``path``, where the sequence takes the ``length`` 32-bit
-    little-endian numbers from byte 4 * length * position on, filled up with
-    ``end_id``. A document is its ids and ``end_id``; a null text is that end
+    within the file at ``path``, where the sequence takes the ``length``
+    little-endian numbers of ``id_bytes`` bytes from byte id_bytes * length *
+    position on, filled up with ``end_id``. An id too large for them stops the job.
+    ``ids_crc32`` covers the ids as 32-bit numbers. A document is its ids and ``end_id``; a null text is that end
     alone. Ids are integers; a null id counts as one after the largest. Rows
     that repeat an id are all kept, next to each other.
     """
@@ -77,6 +78,8 @@ def write_in_training_order(spark: SparkSession, docs: DataFrame, tokenizer_path
     size = (high - low + 1) * pieces
     shards = 1 + (total or 0) // SHARD_BYTES
     per_shard = -(-size // shards)
+    kind = f"<u{id_bytes}"
+    filling = np.full(length, end_id, kind).tobytes()
 
     def cut(batches):
         press = zstandard.ZstdCompressor(1)
@@ -84,9 +87,12 @@ def write_in_training_order(spark: SparkSession, docs: DataFrame, tokenizer_path
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = token_ids(tokenizer_path, text.as_py(), end_id)
+                if int(ids.max()) >> (8 * id_bytes):
+                    raise ValueError(f"token ids don't fit into {id_bytes} bytes")
+                ids = ids.astype(kind)
                 for piece, at in enumerate(range(0, len(ids), length)):
                     rows.append((doc, piece, ((high if doc is None else doc) - low) * pieces + piece,
-                                 press.compress(ids[at:at + length])))
+                                 press.compress(ids[at:at + length].tobytes())))
             doc, piece, number, ids = zip(*rows) if rows else [()] * 4
             place = permute(np.array(number, dtype=np.int64), size, key)
             yield pa.RecordBatch.from_arrays(
@@ -107,13 +113,13 @@ def write_in_training_order(spark: SparkSession, docs: DataFrame, tokenizer_path
                         shard, position = number, 0
                         path = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex}.bin"
                         out = store.open_output_stream(f"{base}/{path.rsplit('/', 1)[1]}")
-                    ids = np.frombuffer(unpack.decompress(packed), "<u4")
-                    out.write(np.r_[ids, np.full(length - len(ids), end_id, "<u4")].astype("<u4").tobytes())
-                    rows.append((doc, piece, len(ids), zlib.crc32(ids), shard, path, position))
+                    ids = np.frombuffer(unpack.decompress(packed), kind)
+                    out.write(ids.tobytes() + filling[ids.nbytes:])
+                    rows.append((doc, piece, len(ids), zlib.crc32(ids.astype("<u4")), shard, path, position))
                     position += 1
                 kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.string(), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [()] * 7, kinds)],
+                    [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, kinds)],
                     names=["id", "piece", "n_tokens", "ids_crc32", "shard", "path", "position"])
         finally:
             if out:
@@ -133,16 +139,16 @@ def write_in_training_order(spark: SparkSession, docs: DataFrame, tokenizer_path
         "shard", "path", "position")
 
 
-def read_sequences(path: str, length: int, position: int = 0, count: int | None = None):
+def read_sequences(path: str, length: int, position: int = 0, count: int | None = None, id_bytes: int = 2):
     """Yield the padded sequences of one shard file from ``position`` on, reading forward alone."""
     store, name = fs.FileSystem.from_uri(path)
     with store.open_input_file(name) as file:
-        file.seek(4 * length * position)
+        file.seek(id_bytes * length * position)
         while count is None or count > 0:
-            data = file.read(4 * length)
+            data = file.read(id_bytes * length)
             if not data:
                 return
-            yield np.frombuffer(data, "<u4")
+            yield np.frombuffer(data, f"<u{id_bytes}")
             count = None if count is None else count - 1
 
 

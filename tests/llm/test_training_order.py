@@ -34,7 +34,7 @@ def test_shards_hold_every_sequence_in_slot_order(spark, sentence, monkeypatch,
         assert sum(map(len, files.values())) == len(got)
         for r in got:
             ids = files[r["path"]][r["position"]]
-            assert zlib.crc32(ids[:r["n_tokens"]]) == r["ids_crc32"] and (ids[r["n_tokens"]:] == 2).all()
+            assert zlib.crc32(ids[:r["n_tokens"]].astype("<u4")) == r["ids_crc32"] and (ids[r["n_tokens"]:] == 2).all()
         for i, text in enumerate(texts[1:], 1):
             own = sorted((r["piece"], files[r["path"]][r["position"]][:r["n_tokens"]].tolist()) for r in got if r["doc_id"] == 10 * i)
             assert [x for _, piece in own for x in piece] == token_ids(vocabulary, text, 2).tolist()
