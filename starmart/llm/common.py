@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +31,14 @@ def without(docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> Dat
     """The rows whose id is not among ``rejected``; rows with a null id stay."""
     gone = rejected.select(F.col(id_col).alias("_gone")).where("_gone is not null").distinct()
     return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+
+
+def slices(batch: pa.RecordBatch, column: int, size: int = 1 << 20):
+    """Cut a batch into runs of rows with about ``size`` bytes in a binary column, one row at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
+    start = 0
+    while start < len(batch):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop

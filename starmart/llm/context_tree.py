@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.common import stored
+from starmart.llm.common import slices, stored
 
 END = b"\n"  # ends every text; words hold no white space
-HOT_WORDS = 200_000  # most frequent words, looked up in the task; all others are joined
+HOT_WORDS = 100_000  # most frequent words, looked up in the task; all others are joined
 HOT_WORD_BYTES = 64
 
 
@@ -111,7 +111,7 @@ class ContextTree:
         for words in [*texts, None]:
             if part and (words is None or size > 1_000_000):
                 ends = np.cumsum([len(p) for p in part])
-                out.append(np.add.reduceat(self.chances(np.concatenate(part)), np.r_[0, ends[:-1]]))
+                out.append(np.add.reduceat(self.chances(np.concatenate(part)), np.r_[0, ends[:-1]], dtype=np.float64))
                 part, size = [], 0
             if words is not None:
                 part.append(byte_strings(words, self.depth))
@@ -145,14 +145,14 @@ def weigh_tree(tables: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
             if d:
                 mixed, left = mixed[parent[d]], left[parent[d]]
             estimate = (ones[d] + 0.5) / (ones[d] + zeros[d] + 1)
-            chances[d][bit] = mixed + left * estimate
+            chances[d][bit] = (mixed + left * estimate).astype(np.float32)
             mixed, left = mixed + left * weight[d] * estimate, left * (1 - weight[d])
     strings = tables[-1][0]
     if not len(strings):  # a string that no text holds keeps the lookup simple
         strings = np.array([(1 << 64) - 1], dtype=np.uint64)
     slots = np.zeros(1 << (len(strings).bit_length() + 2), dtype=np.int32)
     slots[_slot(strings, len(slots))] = np.arange(len(strings))
-    logs = ContextTree(depth, nodes, chances, strings, np.zeros(0), slots).decided(strings)
+    logs = ContextTree(depth, nodes, chances, strings, np.zeros(0), slots).decided(strings).astype(np.float32)
     return ContextTree(depth, nodes, chances, strings, logs, slots)
 
 
@@ -160,15 +160,26 @@ def _counted(docs: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     """(string, n) of byte strings and (word, n) of words over a table with a binary ``text``."""
     def strings(batches):
         for batch in batches:
-            grams = [byte_strings(words_of(t.as_py()), depth) for t in batch.column(0)]
-            found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["string", "n"])
+            found, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for part in slices(batch, 0, 2 << 20):
+                grams = np.concatenate([byte_strings(words_of(t.as_py()), depth) for t in part.column(0)])
+                for column, values in zip((found, counts), np.unique(grams, return_counts=True)):
+                    column.append(values)
+            distinct, place = np.unique(np.concatenate(found), return_inverse=True)
+            sums = np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(sums)], names=["string", "n"])
 
     def words(batches):
         for batch in batches:
-            found = pa.array([w for t in batch.column(0) for w in words_of(t.as_py())], pa.binary()).value_counts()
-            yield pa.RecordBatch.from_arrays([found.field("values").cast(pa.string()), found.field("counts")],
-                                             names=["word", "n"])
+            parts = [pa.array([w for t in part.column(0) for w in words_of(t.as_py())], pa.binary()).value_counts()
+                     for part in slices(batch, 0)]
+            if parts:
+                table = pa.concat_tables([pa.table([p.field("values"), p.field("counts")], ["word", "n"]) for p in parts])
+                sums = table.group_by("word", use_threads=False).aggregate([("n", "sum")])
+                del parts, table
+                yield from pa.table([sums["word"].cast(pa.string()), sums["n_sum"]], ["word", "n"]).to_batches()
+                del sums
+                pa.default_memory_pool().release_unused()
 
     def total(df, key):
         return df.groupBy(key).agg(F.sum("n").alias("n"))
@@ -196,7 +207,7 @@ def learn_tree(strings: DataFrame, depth: int, max_strings: int) -> ContextTree:
     return weigh_tree(tables)
 
 
-def score_texts(spark: SparkSession, docs: DataFrame, training: Column, depth: int = 5, max_strings: int = 700_000,
+def score_texts(spark: SparkSession, docs: DataFrame, training: Column, depth: int = 5, max_strings: int = 500_000,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores of every document, from a model of those for which ``training`` holds.
 
@@ -223,8 +234,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, depth: i
     shared = spark.sparkContext.broadcast((learn_tree(strings, depth, max_strings), hot_logs))
 
     def score(batches):
-        for batch in batches:
-            tree, logs = shared.value
+        tree, logs = shared.value
+        for batch in (part for whole in batches for part in slices(whole, 2)):
             rows = []
             texts = [words_of(t.as_py()) for t in batch.column(2)]
             for own in texts:

@@ -106,9 +106,9 @@ def test_context_tree_follows_its_definition():
     plain = {s.to_bytes(depth + 1, "big"): n for s, n in strings.items()}
     for string in [b"abc", b"cab", b"abz", b"zzz", b"zza", b"ab\n", b"\n\na"]:
         got = tree.chances(np.array([int.from_bytes(string, "big")], np.uint64))[0]
-        assert math.isclose(10 ** got, plain_tree_probability(plain, string, depth), rel_tol=1e-9)
+        assert math.isclose(10 ** got, plain_tree_probability(plain, string, depth), rel_tol=1e-5)
     every = np.array([(97 << 16) | (98 << 8) | b for b in range(256)], np.uint64)
-    assert math.isclose((10 ** tree.chances(every)).sum(), 1.0, rel_tol=1e-9)
+    assert math.isclose((10 ** tree.chances(every).astype(float)).sum(), 1.0, rel_tol=1e-5)
 
 
 def test_text_scores(spark, monkeypatch):
@@ -129,5 +129,5 @@ def test_text_scores(spark, monkeypatch):
         better += got[i]["score"] > base
     assert better > 0.9 * len(texts)
     untrained = score_texts(spark, docs, F.lit(False)).where("doc_id = 120").first()
-    assert math.isclose(untrained["score"], -math.log10(256)) and untrained["n_known"] == 0
+    assert math.isclose(untrained["score"], -math.log10(256), rel_tol=1e-6) and untrained["n_known"] == 0
     assert score_texts(spark, docs.limit(0), F.lit(True)).collect() == []
