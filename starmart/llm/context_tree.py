@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.common import slices, stored
+from starmart.llm.common import added_up, slices, stored
 
 END = b"\n"  # ends every text; words hold no white space
 HOT_WORDS = 100_000  # most frequent words, looked up in the task; all others are joined
@@ -160,13 +160,11 @@ def _counted(docs: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     """(string, n) of byte strings and (word, n) of words over a table with a binary ``text``."""
     def strings(batches):
         for batch in batches:
-            found, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for part in slices(batch, 0, 2 << 20):
                 grams = np.concatenate([byte_strings(words_of(t.as_py()), depth) for t in part.column(0)])
-                for column, values in zip((found, counts), np.unique(grams, return_counts=True)):
-                    column.append(values)
-            distinct, place = np.unique(np.concatenate(found), return_inverse=True)
-            sums = np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
+                parts.append(np.unique(grams, return_counts=True))
+            distinct, sums = added_up(parts)
             yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(sums)], names=["string", "n"])
 
     def words(batches):

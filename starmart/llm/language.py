@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.common import added_up, slices
+
 UNDETERMINED = "und"
 LONGEST = 3  # bytes of an n-gram
 TOP = 300  # n-grams of a profile
@@ -79,12 +81,16 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     def count(batches):
         for batch in batches:
             parts: dict[str, list] = {}
-            for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
-                parts.setdefault(lang, []).append(text.as_py())
-            for lang, texts in parts.items():
-                grams, counts = gram_counts(b" ".join(texts))
+            for part in slices(batch, 0):
+                texts: dict[str, list] = {}
+                for text, lang in zip(part.column(0), part.column(1).to_pylist()):
+                    texts.setdefault(lang, []).append(text.as_py())
+                for lang, own in texts.items():
+                    parts.setdefault(lang, []).append(gram_counts(b" ".join(own)))
+            for lang, counted in parts.items():
+                grams, counts = added_up(counted)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(counts.astype(np.int64))],
+                    [pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(counts)],
                     names=["lang", "gram", "n"])
 
     source = docs.select(F.col(text_col).cast("binary").alias("t"), F.col(lang_col).cast("string").alias("l")).dropna()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import stored
+from starmart.llm.common import added_up, slices, stored
 
 LENGTHS = (3, 4, 5)  # bytes of an n-gram
 SLOTS = 1 << 20
@@ -71,11 +71,16 @@ def _class_counts(labelled: DataFrame) -> DataFrame:
     """(gram, toxic, other): labelled documents of each class that hold the n-gram."""
     def count(batches):
         for batch in batches:
-            seen = ([np.zeros(0, np.int64)], [np.zeros(0, np.int64)])
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                seen[label].append(np.unique(grams(text.as_py())))
+            none = np.zeros(0, np.int64)
+            seen = ([(none, none)], [(none, none)])
+            for part in slices(batch, 0):
+                own = ([none], [none])
+                for text, label in zip(part.column(0), part.column(1).to_pylist()):
+                    own[label].append(np.unique(grams(text.as_py())))
+                for label in (0, 1):
+                    seen[label].append(np.unique(np.concatenate(own[label]), return_counts=True))
             for label in (0, 1):
-                found, counts = np.unique(np.concatenate(seen[label]), return_counts=True)
+                found, counts = added_up(seen[label])
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts * label), pa.array(counts * (1 - label))],
                                                  names=["gram", "toxic", "other"])
 
@@ -111,7 +116,7 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, ridge:
 
 def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic", sample_rows: int = 40_000,
-                   max_features: int = 2_000, least_link: float = 0.03, ridge: float = 10.0) -> ToxicityModel:
+                   max_features: int = 2_000, least_link: float = 0.004, ridge: float = 1.0) -> ToxicityModel:
     """Fit the classifier on documents that ``labels`` (id, 0 or 1) marks.
 
     At most about ``sample_rows`` labels are used, taken evenly by a hash of
