@@ -14,15 +14,15 @@ from starmart.schema import MEASURE_TYPE, NULL_TOKENS
 
 # A measure is an optional minus sign, digits, then optionally a point and up
 # to four digits.
-MEASURE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,4})?$"
+MEASURE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,4})?\z"
 
 # Accepted observation dates: M/d/yyyy, or yyyy-MM-dd, each optionally followed
 # by a time H:mm or H:mm:ss after a blank ('T' is also allowed after yyyy-MM-dd).
 # The time of day is checked by the pattern itself (hours 0-23, minutes and
 # seconds 0-59); the calendar day is checked by a strict date parser.
 _TIME = r"([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?"
-MONTH_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( " + _TIME + r")?$"
-YEAR_FIRST_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]" + _TIME + r")?$"
+MONTH_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( " + _TIME + r")?\z"
+YEAR_FIRST_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]" + _TIME + r")?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -36,8 +36,9 @@ def is_null_token(c: str | Column) -> Column:
 
 
 def is_numeric_text(c: str | Column) -> Column:
-    """True when the text is a measure the load accepts."""
-    return _col(c).rlike(MEASURE_PATTERN)
+    """True when the text is a measure the load accepts and its column can hold."""
+    c = _col(c)
+    return c.rlike(MEASURE_PATTERN) & c.try_cast(MEASURE_TYPE).isNotNull()
 
 
 def is_bad_measure(c: str | Column) -> Column:
@@ -50,7 +51,7 @@ def measure_value(c: str | Column, data_type: T.DataType = MEASURE_TYPE) -> Colu
     """Measure text as a decimal; missing values become 0, anything else null."""
     c = _col(c)
     return (F.when(is_null_token(c), F.lit(0).cast(data_type))
-            .when(is_numeric_text(c), c.cast(data_type)))
+            .when(is_numeric_text(c), c.try_cast(data_type)))
 
 
 def fill_label(c: str | Column, value: str) -> Column:
@@ -71,6 +72,11 @@ def parse_observation_date(c: str | Column) -> Column:
             .when(c.rlike(YEAR_FIRST_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")))
 
 
+def utc_day(c: str | Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def quarter(c: str | Column) -> Column:
     """Calendar quarter 1 to 4 of a date."""
     return ((F.month(_col(c)) - 1) / 3 + 1).cast("int")

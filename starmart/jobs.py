@@ -17,7 +17,7 @@ from starmart import schema as S
 from starmart.operators import approx, clean as C, dimensions as D, forecast as FC
 from starmart.operators.star import Star, read_star
 from starmart.plans import export as X, feed_reports as FR, integrity as I, load as L, reports as R
-from starmart.session import run_folder
+from starmart.session import lasting_folder, run_folder
 from starmart.sources.staging import read_staged_feed, write_staged_feed
 from starmart.sources.warehouse import Warehouse, publish_star
 
@@ -412,7 +412,7 @@ def warehouse_roundtrip(spark, folder):
 
 def dashboard_reports(spark, folder):
     """The batch dashboard: each report saved as its own table, all rows in one long table."""
-    store = X.ReportStore(spark, f"{run_folder(spark, 'dashboard')}")
+    store = X.ReportStore(spark, lasting_folder(spark, "dashboard", folder))
     return X.save_dashboard(star(spark, folder), store)
 
 
@@ -423,5 +423,5 @@ def web_page_snapshot(spark, folder, country: str = DEFAULT_COUNTRY):
 
 def export_reports(spark, folder):
     """Save every dashboard and web page report as its own table; rows saved per report."""
-    store = X.ReportStore(spark, f"{run_folder(spark, 'exports')}")
+    store = X.ReportStore(spark, lasting_folder(spark, "exports", folder))
     return X.export_reports(star(spark, folder), store)

@@ -54,8 +54,8 @@ def rejected_files(feed: DataFrame) -> DataFrame:
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per (source_file, line_number): copies of a line are identical, any one is kept."""
-    return feed.dropDuplicates(LINE_KEY)
+    """One row per (source_file, line_number): copies of a line are identical in every column."""
+    return feed.distinct()
 
 
 def clean_feed(feed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
@@ -98,12 +98,11 @@ def quarantine_feed_rows(feed: DataFrame, rejected: DataFrame | None = None) ->
     value, 'bad_date' for text that is not an accepted date.
     """
     rejected = rejected if rejected is not None else rejected_files(feed)
-    lines = distinct_lines(feed.select(*LINE_KEY, "observation_date"))
-    flagged = lines.join(rejected.select("source_file", F.lit(True).alias("_rejected")),
+    flagged = feed.select(*LINE_KEY, "observation_date").join(rejected.select("source_file", F.lit(True).alias("_rejected")),
                          "source_file", "left")
     reason = F.when(F.col("_rejected"), F.lit(S.REJECTED_FILE)).otherwise(date_status())
     return (flagged.select("source_file", "line_number", reason.alias("reason"), "observation_date")
-            .filter(F.col("reason").isNotNull()))
+            .filter(F.col("reason").isNotNull()).distinct())
 
 
 def measure_parse_failures(feed: DataFrame) -> DataFrame:

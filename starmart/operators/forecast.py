@@ -1,8 +1,7 @@
 """Forecast of each country's daily confirmed counts beyond its last observed day.
 
-A least-squares line is fitted per country to its daily confirmed totals over
-the last ``window_days`` days up to its last observed day (days without facts
-are absent, as in the daily series). The fit uses Spark's ``regr_slope`` and
+A least-squares line is fitted per country to the daily confirmed totals of
+every observed day (days without facts are absent, as in the daily series). The fit uses Spark's ``regr_slope`` and
 ``regr_intercept`` aggregates, so it is one grouped aggregation with partial
 aggregation, not a per-country Python model. A country observed on one day
 only is forecast flat at that day's value.
@@ -16,14 +15,13 @@ from pyspark.sql import functions as F
 from starmart.operators.star import Star, totals_by_both
 
 
-def forecast_confirmed_by_country(star: Star, horizon: int = 7, window_days: int = 28) -> DataFrame:
+def forecast_confirmed_by_country(star: Star, horizon: int = 7) -> DataFrame:
     daily = totals_by_both(star, ["country_region"], ["full_date"], ["confirmed"])
     last = F.max("full_date").over(Window.partitionBy("country_region"))
-    recent = (daily.withColumn("last_observed", last)
-              .withColumn("x", F.datediff("full_date", "last_observed").cast("double"))
-              .filter(F.col("x") > -window_days)
-              .withColumn("y", F.col("confirmed").cast("double")))
-    fit = recent.groupBy("country_region", "last_observed").agg(
+    history = (daily.withColumn("last_observed", last)
+               .withColumn("x", F.datediff("full_date", "last_observed").cast("double"))
+               .withColumn("y", F.col("confirmed").cast("double")))
+    fit = history.groupBy("country_region", "last_observed").agg(
         F.count(F.lit(1)).cast("int").alias("history_days"),
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),

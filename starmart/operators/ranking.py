@@ -5,9 +5,7 @@ every row into one task: rows are range-partitioned on the order, sorted within
 each partition, and each partition adds the row count of the partitions before
 it. Only the per-partition counts (one row per partition) are broadcast, a size
 fixed by the partition count. The counts and the rows must come from one range
-partitioning: with exchange reuse on (Spark's default) both read the same
-shuffle, and a rerun stage keeps that shuffle's partitioner; with reuse off the
-tagged rows are checkpointed first.
+partitioning, so the tagged rows are checkpointed first.
 
 ``top_k`` keeps the first k rows with a distributed take-ordered, then numbers
 those k rows.
@@ -40,9 +38,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank",
     ordered = ranged.sortWithinPartitions(*order)
     tagged = (ordered.withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        ensure_checkpoint_dir(spark)
-        tagged = tagged.checkpoint(eager=True)
+    ensure_checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", "_first",

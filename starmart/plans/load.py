@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schema as S
+from starmart.functions import utc_day
 from starmart.operators.clean import (
     CLEAN_FEED_SQL,
     REJECTED_FILES_SQL,
@@ -159,7 +160,7 @@ def load_in_waves(wh: Warehouse, feed: DataFrame, files: DataFrame | None = None
 
 def _day_groups(feed: DataFrame, files: DataFrame) -> tuple[DataFrame, list]:
     """Each feed file's load day (UTC day of its earliest delivery); unlisted files form a last group."""
-    order = file_order(feed, files).withColumn("day", F.to_date("first_delivered_at"))
+    order = file_order(feed, files).withColumn("day", utc_day("first_delivered_at"))
     days = [r["day"] for r in order.select("day").distinct().collect()]
     days = sorted(d for d in days if d is not None) + ([None] if None in days else [])
     return order.select("source_file", "day"), days

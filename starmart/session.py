@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,8 +40,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep their durable state (stored tables, ledgers, stream checkpoints)
-    below it. When the setting is absent, as in a local session, a fresh folder
-    is created and registered as the checkpoint folder.
+    below it. When the setting is absent, a folder in the warehouse, which
+    executors share too, is registered as the checkpoint folder.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
@@ -50,7 +50,7 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        root = tempfile.mkdtemp(prefix="starmart-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/starmart-work"
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
@@ -76,3 +76,8 @@ def new_run_id() -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared root."""
     return f"{shared_root(spark)}/starmart/{job}/{new_run_id()}"
+
+
+def lasting_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """The one folder in which ``job`` keeps its results for the tables in ``folder``, run after run."""
+    return f"{shared_root(spark)}/starmart/{job}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"

@@ -48,21 +48,24 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
 def relative_name(path_col, root: str):
     """The part of a file URI after ``root``: the delivered file's name within the landing folder."""
     marker = root.rstrip("/") + "/"
-    return F.substring_index(path_col, marker, -1)
+    plain = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
+    return F.substring_index(plain, marker, -1)
 
 
-def read_feed_csv(spark: SparkSession, root: str, header_map: dict[str, str] | None = None,
-                  max_columns: int = 32) -> DataFrame:
+def read_feed_csv(spark: SparkSession, root: str, header_map: dict[str, str] | None = None) -> DataFrame:
     """Feed rows of the CSV files below ``root``, columns matched by header name.
 
     source_file is the file's path below ``root``; line_number counts the
     header as line 1. ``header_map`` maps header names to output columns.
+    Files may have any number of columns.
     """
     header_map = header_map or S.FEED_HEADER
-    schema = ", ".join(f"c{i} STRING" for i in range(max_columns))
     lines = numbered_lines(spark, root)
+    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+    width = 1 + (lines.filter(F.col("line_number") == 1).agg(F.max(commas)).first()[0] or 0)  # of the widest header
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = F.from_csv(F.col("value"), schema, CSV_OPTIONS)
-    fields = F.array(*[parsed.getField(f"c{i}") for i in range(max_columns)])
+    fields = F.array(*[parsed.getField(f"c{i}") for i in range(width)])
     headers = (lines.filter(F.col("line_number") == 1)
                .select("_path", fields.alias("_names")))
     data = lines.filter(F.col("line_number") > 1).select("_path", "line_number", fields.alias("_values"))

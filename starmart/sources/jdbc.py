@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.star import Star
 
-# Column types for created tables: measures keep scale 4.
+# Column types for created tables: measures keep scale 4, names take the database's unbounded text type.
 CREATE_TYPES = {
-    "location_dim": "location_id BIGINT, province_state VARCHAR(1024), country_region VARCHAR(1024)",
+    "location_dim": "location_id BIGINT",
     "date_dim": "date_id BIGINT, full_date DATE, day INTEGER, month INTEGER, year INTEGER, quarter INTEGER",
     "observation_fact": ("location_id BIGINT, date_id BIGINT, confirmed NUMERIC(18,4), deaths NUMERIC(18,4), "
                          "recovered NUMERIC(18,4), suspected NUMERIC(18,4)"),

@@ -37,3 +37,9 @@ def test_top_k_and_per_group(spark, rows):
     grouped = df.withColumn("g", F.pmod(F.col("v"), F.lit(3)))
     per = top_k_per_group(grouped, ["g"], desc_then_name("v"), 2).collect()
     assert len(per) == 6 and {r["rank"] for r in per} == {1, 2}
+
+
+def test_number_rows_keeps_every_row_with_extra_columns(spark):
+    df = spark.range(2_000_000).select((F.col("id") * 7919 % 2_000_003).alias("v"), F.col("id").cast("string").alias("a"), "id")
+    got = number_rows(df, [F.col("v")]).agg(F.count("*"), F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(got) == (2_000_000, 2_000_000, 1, 2_000_000)
