@@ -10,13 +10,15 @@ never write into the input folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schema as S
 from starmart.operators import approx, clean as C, dimensions as D, forecast as FC
 from starmart.operators.star import Star, read_star
-from starmart.plans import export as X, feed_reports as FR, integrity as I, load as L, reports as R
+from starmart.plans import corrections as K, export as X, feed_reports as FR, integrity as I, load as L, reports as R
 from starmart.session import lasting_folder, run_folder
 from starmart.sources.staging import read_staged_feed, write_staged_feed
 from starmart.sources.warehouse import Warehouse, publish_star
@@ -188,6 +190,17 @@ def bound_country_query(spark, folder, country: str = DEFAULT_COUNTRY):
     return R.bound_country_query(spark, star(spark, folder), country)
 
 
+def query_star(spark, folder, statement: str = R.MONTHS_ABOVE_FLOOR, args: dict | None = None):
+    """Any SQL statement over the star with bound parameters; by default a country's months above a floor."""
+    return R.query_star(spark, star(spark, folder), statement, args or {
+        "from_day": dt.date(2020, 3, 15), "to_day": dt.date(2020, 5, 10), "left_out": "Côte d'Ambrelle", "floor": 1000.5})
+
+
+def current_country_totals(spark, folder):
+    """Each country's latest totals, reading the measures as running totals."""
+    return R.current_country_totals(star(spark, folder))
+
+
 def country_summary(spark, folder):
     """One row per country: totals, both rates, both ranks and its share of deaths."""
     return R.country_summary(star(spark, folder))
@@ -402,6 +415,40 @@ def replay_daily_loads(spark, folder):
     return L.replay_daily_loads(wh, feed_rows(spark, folder), feed_files(spark, folder))
 
 
+def load_audit_by_day(spark, folder):
+    """What each daily load of the feed added: facts, new members and rejected files."""
+    wh = Warehouse(spark, run_folder(spark, "replay"), base=star(spark, folder))
+    L.replay_daily_loads(wh, feed_rows(spark, folder), feed_files(spark, folder))
+    return L.load_audit(wh)
+
+
+def compact_stored_star(spark, folder):
+    """The star after daily loads whose many small batches were merged, summarised by place and date."""
+    wh = Warehouse(spark, run_folder(spark, "compact"), base=star(spark, folder))
+    L.replay_daily_loads(wh, feed_rows(spark, folder), feed_files(spark, folder))
+    wh.compact()
+    return _star_summary(wh.star())
+
+
+def reload_days(spark, folder, from_day: str = "2020-05-01", to_day: str = "2020-06-15"):
+    """The star after a span of days was loaded anew from the feed, summarised by place and date."""
+    wh = Warehouse(spark, run_folder(spark, "reload"))
+    return _star_summary(K.reload_days(wh, star(spark, folder), clean(spark, folder), from_day, to_day))
+
+
+def merge_place_variants(spark, folder):
+    """Location members after merging those that differ in case, outer spaces or Unicode form alone."""
+    return K.merge_place_variants(star(spark, folder), run_folder(spark, "merged_places"))
+
+
+def refresh_dashboard(spark, folder):
+    """Load the feed into the lasting warehouse of these tables, check it, and save the reports on it."""
+    root = lasting_folder(spark, "warehouse", folder)
+    L.refresh_warehouse(Warehouse(spark, root), star(spark, folder), feed_rows(spark, folder))
+    store = X.ReportStore(spark, lasting_folder(spark, "refreshed_dashboard", folder))
+    return X.save_dashboard(Warehouse(spark, root).star(), store)
+
+
 # Stored copies and exports.
 def warehouse_roundtrip(spark, folder):
     """The star stored as committed Parquet tables and read back; the facts as read."""

@@ -40,6 +40,8 @@ from starmart.operators.clean import (
 )
 from starmart.operators.dimensions import date_parts, lookup_keys, new_date_members, new_location_members
 from starmart.operators.ranking import number_rows
+from starmart.operators.star import Star
+from starmart.plans.integrity import reconcile
 from starmart.session import new_run_id
 from starmart.sources.staging import read_staged_feed, write_staged_feed
 from starmart.sources.warehouse import DIMENSIONS, FACTS, Warehouse
@@ -159,8 +161,9 @@ def load_in_waves(wh: Warehouse, feed: DataFrame, files: DataFrame | None = None
 
 
 def _day_groups(feed: DataFrame, files: DataFrame) -> tuple[DataFrame, list]:
-    """Each feed file's load day (UTC day of its earliest delivery); unlisted files form a last group."""
-    order = file_order(feed, files).withColumn("day", utc_day("first_delivered_at"))
+    """Each file's load day (UTC day of its earliest delivery); unlisted files form a last group."""
+    names = feed.select("source_file").unionByName(files.select("source_file"))  # files without lines count too
+    order = file_order(names, files).withColumn("day", utc_day("first_delivered_at"))
     days = [r["day"] for r in order.select("day").distinct().collect()]
     days = sorted(d for d in days if d is not None) + ([None] if None in days else [])
     return order.select("source_file", "day"), days
@@ -266,27 +269,53 @@ def replay_daily_loads(wh: Warehouse, feed: DataFrame, files: DataFrame) -> Data
     return _first_load_days(wh)
 
 
+def load_audit(wh: Warehouse) -> DataFrame:
+    """What each daily load added: facts, new members and rejected files; also loads that added nothing."""
+    rejected = wh.file_ledger().filter(F.col("status") == REJECTED)
+    added = {"facts_added": wh.batches("observation_fact"), "new_locations": wh.batches("location_dim"),
+             "new_dates": wh.batches("date_dim"), "rejected_files": rejected}
+    out = wh.committed(FACTS)
+    for name, rows in added.items():
+        out = out.join(rows.groupBy("load_id").agg(F.count(F.lit(1)).alias(name)), "load_id", "left")
+    day = F.when(F.col("label") != "unlisted", F.to_date("label"))
+    return out.select(day.alias("load_day"), *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in added])
+
+
+def refresh_warehouse(wh: Warehouse, given: Star, feed: DataFrame) -> None:
+    """Load the feed into a lasting warehouse, which starts as the ``given`` star, and check the totals.
+
+    A refresh that was stopped, or is run again, loads no file twice.
+    """
+    if not wh.committed_ids(FACTS):
+        wh.adopt(given)
+    load_feed(wh, feed)
+    loaded = wh.batches("observation_fact").join(feed.select("source_file").distinct(), "source_file", "left_semi")
+    wrong = reconcile(clean_feed(feed), loaded).filter(~F.col("ok")).collect()  # a row per measure at most
+    if wrong:
+        raise ValueError(f"the loaded totals differ from the feed's: {wrong}")
+
+
 def fresh_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """A warehouse with empty star tables, for a first load into a fresh warehouse."""
     return Warehouse(spark, root, base=None)
 
 
 # Reference SQL (DuckDB): load results that do not depend on the keys chosen.
-def _summary_sql(rows_sql: str) -> str:
+def summary_sql(rows_sql: str) -> str:
     return (f"SELECT province_state, country_region, full_date, CAST(count(*) AS BIGINT) AS fact_rows, "
             f"CAST(SUM(confirmed) AS DECIMAL(28,4)) AS confirmed, CAST(SUM(deaths) AS DECIMAL(28,4)) AS deaths, "
             f"CAST(SUM(recovered) AS DECIMAL(28,4)) AS recovered FROM ({rows_sql}) "
             f"GROUP BY province_state, country_region, full_date")
 
 
-_NEW_ROWS_SQL = (f"SELECT province_state, country AS country_region, last_update AS full_date, confirmed, deaths, "
-                 f"recovered FROM ({CLEAN_FEED_SQL})")
-_GIVEN_ROWS_SQL = """SELECT l.province_state, l.country_region, d.full_date, f.confirmed, f.deaths, f.recovered
+NEW_ROWS_SQL = (f"SELECT province_state, country AS country_region, last_update AS full_date, confirmed, deaths, "
+                f"recovered FROM ({CLEAN_FEED_SQL})")
+GIVEN_ROWS_SQL = """SELECT l.province_state, l.country_region, d.full_date, f.confirmed, f.deaths, f.recovered
 FROM observation_fact f LEFT JOIN location_dim l ON f.location_id = l.location_id
 LEFT JOIN date_dim d ON f.date_id = d.date_id"""
 
-INITIAL_LOAD_SQL = _summary_sql(_NEW_ROWS_SQL)
-LOAD_STAR_BATCH_SQL = _summary_sql(f"{_GIVEN_ROWS_SQL} UNION ALL {_NEW_ROWS_SQL}")
+INITIAL_LOAD_SQL = summary_sql(NEW_ROWS_SQL)
+LOAD_STAR_BATCH_SQL = summary_sql(f"{GIVEN_ROWS_SQL} UNION ALL {NEW_ROWS_SQL}")
 
 DAILY_CONFIRMED_AFTER_LOAD_SQL = f"""SELECT full_date, CAST(SUM(confirmed) AS DECIMAL(28,4)) AS total_confirmed FROM (
   SELECT d.full_date, f.confirmed FROM observation_fact f JOIN date_dim d ON f.date_id = d.date_id
@@ -298,6 +327,21 @@ TOP_CONFIRMED_AFTER_LOAD_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY total
     SELECT l.country_region, f.confirmed FROM observation_fact f JOIN location_dim l ON f.location_id = l.location_id
     UNION ALL SELECT country, confirmed FROM ({CLEAN_FEED_SQL})) GROUP BY country_region) QUALIFY rank <= 10"""
 
+LOAD_AUDIT_SQL = f"""WITH listed AS (SELECT source_file, CAST(min(delivered_at) AS DATE) AS day FROM feed_files GROUP BY source_file),
+files AS (SELECT source_file, day, day AS turn FROM listed UNION ALL
+  SELECT DISTINCT source_file, CAST(NULL AS DATE), DATE '9999-12-31' FROM feed_rows
+  WHERE source_file NOT IN (SELECT source_file FROM listed)),
+c AS (SELECT c.*, f.turn FROM ({CLEAN_FEED_SQL}) c JOIN files f ON f.source_file = c.source_file),
+places AS (SELECT min(turn) AS turn FROM c WHERE NOT EXISTS (SELECT 1 FROM location_dim l
+  WHERE l.province_state = c.province_state AND l.country_region = c.country) GROUP BY province_state, country),
+dates AS (SELECT min(turn) AS turn FROM c WHERE last_update NOT IN (SELECT full_date FROM date_dim) GROUP BY last_update),
+bad AS (SELECT turn FROM files WHERE source_file IN ({REJECTED_FILES_SQL}))
+SELECT day AS load_day, (SELECT count(*) FROM c WHERE c.turn = l.turn) AS facts_added,
+  (SELECT count(*) FROM places p WHERE p.turn = l.turn) AS new_locations,
+  (SELECT count(*) FROM dates d WHERE d.turn = l.turn) AS new_dates,
+  (SELECT count(*) FROM bad b WHERE b.turn = l.turn) AS rejected_files
+FROM (SELECT DISTINCT day, turn FROM files) l"""
+
 RESUME_INTERRUPTED_LOAD_SQL = f"""WITH kept AS (SELECT source_file, count(*) AS n FROM ({CLEAN_FEED_SQL}) GROUP BY source_file)
 SELECT f.source_file,
   CASE WHEN f.source_file IN ({REJECTED_FILES_SQL}) THEN 'rejected' ELSE 'loaded' END AS status,

@@ -274,6 +274,39 @@ def bound_country_query(spark: SparkSession, star: Star, country: str) -> DataFr
     return spark.sql(BOUND_COUNTRY_QUERY, args={"country": country})
 
 
+def query_star(spark: SparkSession, star: Star, statement: str, args: dict) -> DataFrame:
+    """The rows of any reading SQL statement over the star's three tables.
+
+    Parameters stand in the statement as ``:name`` and are bound as values, so
+    their text never becomes part of the SQL.
+    """
+    star.register()
+    return spark.sql(statement, args=args)
+
+
+MONTHS_ABOVE_FLOOR = """SELECT l.country_region, d.year, d.month, count(*) AS fact_rows,
+  CAST(sum(f.confirmed) AS DECIMAL(28,4)) AS confirmed
+FROM observation_fact f JOIN location_dim l ON f.location_id = l.location_id JOIN date_dim d ON f.date_id = d.date_id
+WHERE d.full_date BETWEEN :from_day AND :to_day AND l.country_region <> :left_out
+GROUP BY l.country_region, d.year, d.month HAVING sum(f.confirmed) > :floor"""
+
+
+def current_country_totals(star: Star) -> DataFrame:
+    """Each country's latest totals, for a feed whose measures are running totals.
+
+    Of every location only its latest observed day counts, and there the largest
+    value of each measure, so that repeated facts change nothing.
+    """
+    days = (star.observation_fact.groupBy("location_id", "date_id").agg(*[F.max(m).alias(m) for m in S.MEASURES])
+            .join(star.date_dim.select("date_id", "full_date"), "date_id"))
+    latest = (days.groupBy("location_id", "full_date").agg(*[F.max(m).alias(m) for m in S.MEASURES])
+              .groupBy("location_id").agg(F.max(F.struct("full_date", *S.MEASURES)).alias("last"))
+              .select("location_id", "last.*"))
+    return (latest.join(star.location_dim.select("location_id", "country_region"), "location_id")
+            .groupBy("country_region").agg(F.max("full_date").alias("as_of"),
+                                           *[F.sum(m).cast(S.SUM_TYPE).alias(m) for m in S.MEASURES]))
+
+
 # Reference SQL (DuckDB) over views named after the star tables.
 _FACT_LOC = "observation_fact f JOIN location_dim l ON f.location_id = l.location_id"
 _FACT_DATE = "observation_fact f JOIN date_dim d ON f.date_id = d.date_id"
@@ -411,3 +444,16 @@ FROM weekly w LEFT JOIN weekly p ON p.country_region = w.country_region AND p.we
 PROVINCE_CONFIRMED_SHARE_SQL = f"""SELECT country_region, province_state, confirmed,
   CAST(confirmed AS DOUBLE) / nullif(CAST(SUM(confirmed) OVER (PARTITION BY country_region) AS DOUBLE), 0) * 100 AS share_pct
 FROM ({PROVINCE_TOTALS_SQL})"""
+
+MONTHS_ABOVE_FLOOR_SQL = """SELECT l.country_region, d.year, d.month, count(*) AS fact_rows,
+  CAST(sum(f.confirmed) AS DECIMAL(28,4)) AS confirmed
+FROM observation_fact f JOIN location_dim l ON f.location_id = l.location_id JOIN date_dim d ON f.date_id = d.date_id
+WHERE d.full_date BETWEEN DATE '2020-03-15' AND DATE '2020-05-10' AND l.country_region <> 'Côte d''Ambrelle'
+GROUP BY ALL HAVING sum(f.confirmed) > 1000.5"""
+
+CURRENT_COUNTRY_TOTALS_SQL = f"""WITH last AS (
+  SELECT l.country_region, f.location_id, d.full_date, max(f.confirmed) AS confirmed, max(f.deaths) AS deaths,
+    max(f.recovered) AS recovered FROM {_FACT_BOTH} GROUP BY l.country_region, f.location_id, d.full_date
+  QUALIFY d.full_date = max(d.full_date) OVER (PARTITION BY f.location_id))
+SELECT country_region, max(full_date) AS as_of, {_d28("sum(confirmed)")} AS confirmed, {_d28("sum(deaths)")} AS deaths,
+  {_d28("sum(recovered)")} AS recovered FROM last GROUP BY country_region"""

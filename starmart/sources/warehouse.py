@@ -28,9 +28,11 @@ from pyspark.sql import types as T
 
 from starmart import schema as S
 from starmart.operators.star import Star
+from starmart.session import new_run_id
 
 DIMENSIONS = "dimensions"
 FACTS = "facts"
+REPLACED = "replaced"  # marks a load whose rows a merged batch holds
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()),
@@ -88,7 +90,10 @@ class Warehouse:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def committed(self, stage: str) -> DataFrame:
-        return self.commits().filter(F.col("stage") == stage).select("load_id", "label")
+        commits = self.commits()
+        replaced = commits.filter(F.col("stage") == REPLACED).select("load_id")
+        return (commits.filter(F.col("stage") == stage).select("load_id", "label")
+                .join(replaced, "load_id", "left_anti"))
 
     def committed_ids(self, stage: str) -> list[str]:
         """Loads committed for a stage: one small row per load, read on the driver."""
@@ -159,6 +164,31 @@ class Warehouse:
             self.path("_commits"))
         self._committed.clear()
 
+    def adopt(self, star: Star) -> None:
+        """Store a whole star as the first load of an empty warehouse, published at once."""
+        load_id = new_run_id()
+        for name, schema in S.STAR_SCHEMAS.items():
+            self.write(name, star.table(name).select(*schema.fieldNames()), load_id)
+        self.commit_many([(load_id, DIMENSIONS, None, None), (load_id, FACTS, None, None)])
+
+    def compact(self, more_tables: dict[str, T.StructType] | None = None) -> None:
+        """Merge the batches of all loads into one, so that readers open few large files.
+
+        One marker file brings in the merged batch and takes out the ones it
+        replaces. Their files stay for readers that have already begun, and a
+        merge stopped earlier changes nothing. ``more_tables`` are the schemas
+        of any tables stored here besides the usual ones. The merged batch has
+        no label, so what each load added can no longer be told apart.
+        """
+        old = sorted({*self.committed_ids(DIMENSIONS), *self.committed_ids(FACTS)})
+        if len(old) < 2:
+            return
+        merged = new_run_id()
+        for name, schema in {**BATCH_SCHEMAS, **(more_tables or {})}.items():
+            self.write(name, self.batches(name, schema).drop("load_id"), merged)
+        self.commit_many([(merged, DIMENSIONS, None, None), (merged, FACTS, None, None),
+                          *[(load_id, REPLACED, None, None) for load_id in old]])
+
 
 def publish_star(spark: SparkSession, star: Star, root: str, load_id: str) -> Warehouse:
     """Store a whole star as one committed load: dimensions first, then facts."""
