@@ -111,6 +111,23 @@ def test_context_tree_follows_its_definition():
     assert math.isclose((10 ** tree.chances(every).astype(float)).sum(), 1.0, rel_tol=1e-5)
 
 
+def test_every_string_counts(spark, monkeypatch):
+    """Random letters, so that most of over 500,000 byte strings occur once."""
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(1500)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    grams = [byte_strings(t.encode().split(), 5) for t in texts]
+    every = np.concatenate(grams[1:])
+    tails = [np.unique(every & np.uint64((1 << 8 * (d + 1)) - 1), return_counts=True) for d in range(6)]
+    assert len(tails[-1][0]) > 500_000
+    tree = weigh_tree(tails)
+    for hot in (1_000_000, 1000):
+        monkeypatch.setattr("starmart.llm.context_tree.HOT_STRINGS", hot, raising=False)
+        got = {r["doc_id"]: r["score"] for r in score_texts(spark, docs, F.col("doc_id") > 0).collect()}
+        for i in (0, 1, 39):
+            assert math.isclose(got[i], tree.chances(grams[i]).astype(float).sum(), rel_tol=1e-6)
+
+
 def test_text_scores(spark, monkeypatch):
     monkeypatch.setattr("starmart.llm.context_tree.HOT_WORDS", 5)
     rng = random.Random(4)
