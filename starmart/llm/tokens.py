@@ -23,21 +23,21 @@ def _byte_letters() -> dict[str, int]:
 def encoding(path: str) -> tiktoken.Encoding:
     """The encoding in a ``tokenizers`` JSON file, loaded once per process.
 
-    Special tokens are left out: their strings in a text are ordinary text.
+    The file's added tokens, such as an end-of-text mark, are one id each wherever a text has their string.
     """
     if path not in _LOADED:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {x["content"] for x in spec["added_tokens"]}
+        added = {x["content"]: x["id"] for x in spec["added_tokens"]}
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in word): rank
-                 for word, rank in spec["model"]["vocab"].items() if word not in special}
-        _LOADED[path] = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+                 for word, rank in spec["model"]["vocab"].items() if word not in added}
+        _LOADED[path] = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
     return _LOADED[path]
 
 
 def token_ids(path: str, text: str | None, end_id: int) -> np.ndarray:
     """The ids of ``text`` (null: none) followed by ``end_id``, as little-endian unsigned 32-bit integers."""
-    ids = encoding(path).encode_ordinary(text) if text else []
+    ids = encoding(path).encode(text, allowed_special="all") if text else []
     ids.append(end_id)
     return np.array(ids, dtype="<u4")

@@ -18,11 +18,10 @@ def vocabulary():
 
 
 def test_pieces_and_places(spark, sentence, vocabulary):
-    texts = [sentence(i, 5 + 7 * i) for i in range(30)] + ["", None, " ", "a  b\n\n c\t", "<|endoftext|>", "Ünï çödé 日本 🙂", sentence(1, 900)]
+    texts = [sentence(i, 5 + 7 * i) for i in range(30)] + ["", None, " ", "a  b\n\n c\t", "<|endoftext|>", "one <|endoftext|>\n two<|endoftext|><|endoftext", "Ünï çödé 日本 🙂", sentence(1, 900)]
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     got = pack_documents(spark, docs, vocabulary, capacity=256).collect()
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in got:
         by_doc[r["doc_id"]].append(r)
