@@ -16,26 +16,24 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import added_up, slices, stored
 
-LENGTHS = (3, 4, 5)  # bytes of an n-gram
+LENGTHS = (3, 4, 5)  # characters of an n-gram
 SLOTS = 1 << 20
 
 
 def grams(text: bytes | None) -> np.ndarray:
-    """Every n-gram within a word and the blanks around it, repeats included, as its bytes in one integer.
+    """Every n-gram within a word and the blanks around it, repeats included, as a 64-bit hash of its characters.
 
-    Words are runs without ASCII white space, with A-Z in lower case.
+    Words are runs without white space, in lower case.
     """
-    line = b" " + b" ".join((text or b"").lower().split()) + b" "
-    letters = np.frombuffer(line, np.uint8).astype(np.int64)
-    out, now = [], letters
+    line = f" {' '.join((text or b'').decode('utf-8', 'replace').lower().split())} "
+    letters = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.int64)
+    blank = letters == 32
+    out, now, parted = [], letters, np.zeros(len(letters), dtype=bool)  # parted: a blank between first and last
     for n in range(1, max(LENGTHS)):
-        now = (now[:-1] << 8) | letters[n:]
+        now = now[:-1] * 0x2545F4914F6CDD1D + letters[n:]
+        parted = parted[:-1] | blank[n - 1:-1] if n > 1 else parted[:-1]
         if n + 1 in LENGTHS:
-            inside = now >> 8 & ((1 << 8 * (n - 1)) - 1)  # without its first and last byte
-            blank = np.zeros(len(now), dtype=bool)
-            for at in range(n - 1):
-                blank |= (inside >> 8 * at & 255) == 32
-            out.append(now[~blank])
+            out.append(now[~parted])
     return np.concatenate(out)
 
 

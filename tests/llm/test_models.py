@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.context_tree import ContextTree, byte_strings, score_texts, weigh_tree
 from starmart.llm.language import learn_profiles, predicted_language
-from starmart.llm.toxicity import learn_toxicity, toxicity_score
+from starmart.llm.toxicity import grams, learn_toxicity, toxicity_score
 
 # Invented syllables that stand for three languages.
 SYLLABLES = {"aa": "ka to mi re su na".split(), "bb": "schu ver ung ein cht ge".split(), "cc": "eau oi què éon la ment".split()}
@@ -56,6 +56,12 @@ def test_toxicity_of_unseen_texts(spark):
     assert docs.where("doc_id = 0").select(toxicity_score(spark, nothing, F.col("text"))).first()[0] < 0.01
 
 
+def test_toxicity_counts_characters():
+    assert len(grams("привет réelle".encode())) == len(grams(b"abcdef ghijkl"))
+    assert len(np.intersect1d(grams("ÉTÉ".encode()), grams("été".encode()))) == len(grams("été".encode()))
+    assert len(np.intersect1d(grams("été".encode()), grams(b"ete"))) == 0
+
+
 def plain_tree_probability(counts, string, depth):
     """The chance of a string's last byte, by the recursive definition of the weighting."""
     def estimate(a, b):  # log chance of a ones and b zeros in any order
