@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,9 @@ class ToxicityModel:
         """Places of the features that a text has."""
         found = grams(text)
         found = np.unique(found[self.slots[_slot(found)]])
-        return np.flatnonzero(np.isin(self.features, found))
+        at = np.searchsorted(self.features, found)
+        known = at < len(self.features)
+        return at[known][self.features[at[known]] == found[known]]
 
     def score(self, text: bytes | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.weights[self.used(text)].sum() + self.bias, -700, 700))))
@@ -86,44 +90,18 @@ def _class_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
-def _fit(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
-    """Logistic regression on the ratios of each row's features, by Newton's method over conjugate gradients."""
-    at = np.concatenate([np.zeros(0, np.int64), *rows])
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    value = ratios[at]
-    dot = lambda w: np.bincount(row, value * w[at], len(rows)) + w[-1]
-    back = lambda g: np.r_[np.bincount(at, value * g[row], len(ratios)), g.sum()]
-    w, penalty = np.zeros(len(ratios) + 1), np.r_[np.full(len(ratios), ridge), 1e-6]
-    for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(dot(w), -30, 30)))
-        slope, curve = back(labels - p) - penalty * w, p * (1 - p)
-        step, rest = np.zeros_like(w), slope.copy()
-        way, size = rest.copy(), rest @ rest
-        for _ in range(40):
-            if size < 1e-10:
-                break
-            bent = back(curve * dot(way)) + penalty * way
-            pace = size / (way @ bent)
-            step, rest = step + pace * way, rest - pace * bent
-            way, size = rest + (rest @ rest) / size * way, rest @ rest
-        w = w + step
-        if np.abs(step).max() < 1e-4:
-            break
-    return w[:-1] * ratios, float(w[-1])
-
-
 def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic", sample_rows: int = 40_000,
-                   max_features: int = 2_000, least_link: float = 0.004, ridge: float = 1.0) -> ToxicityModel:
+                   least_texts: int = 3, least_chi2: float = 10.8, ridge: float = 1.0) -> ToxicityModel:
     """Fit the classifier on documents that ``labels`` (id, 0 or 1) marks.
 
     At most about ``sample_rows`` labels are used, taken evenly by a hash of
     their id, so their table is small enough to send to every task and no text
     is shuffled. Copies of a text count once, with the label most of them have.
-    An n-gram is used if it and the label are linked (chi-square per document
-    of ``least_link`` or more), so that a few wrongly labelled documents can't
-    make their own words toxic; of more than ``max_features``, the most telling
-    are kept. Rows with a null id, text or label don't count. Without documents
+    An n-gram is used if ``least_texts`` have it and its link to the label is no
+    accident (chi-square of ``least_chi2`` or more, by chance one in 1,000),
+    however rare it is. A few wrongly labelled documents are left to the penalty
+    ``ridge``. Rows with a null id, text or label don't count. Without documents
     of both classes every text scores 0.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
@@ -139,9 +117,11 @@ def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_c
     n1, n0 = sizes[1], sizes[0]
     a, b = F.col("toxic").cast("double"), F.col("other").cast("double")
     chi2 = (n1 + n0) * F.pow(a * n0 - b * n1, F.lit(2)) / ((a + b) * (n1 + n0 + 1 - a - b) * float(n1) * float(n0))
-    kept = (_class_counts(rows).withColumn("chi2", chi2).where(F.col("chi2") >= least_link * (n1 + n0))
-            .orderBy(F.desc("chi2"), "gram").limit(max_features).collect())
-    features, toxic, other = np.array(sorted(tuple(r)[:3] for r in kept), dtype=np.int64).reshape(-1, 3).T
+    kept = (_class_counts(rows).where(F.col("toxic") + F.col("other") >= least_texts)
+            .where(chi2 >= least_chi2).toArrow().sort_by("gram"))
+    features, toxic, other = (kept[c].to_numpy() for c in ("gram", "toxic", "other"))
+    if not len(features):
+        return _model(features, np.zeros(0), float(np.log(n1 / n0)))
     ratios = np.log((toxic + 1) / (n1 + 2)) - np.log((other + 1) / (n0 + 2))
     shared = spark.sparkContext.broadcast(_model(features, ratios, 0.0))
 
@@ -149,10 +129,14 @@ def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_c
     def used(values: pa.Array) -> pa.Array:
         return pa.array([shared.value.used(t.as_py()) for t in values], pa.list_(pa.int32()))
 
-    sample = rows.select(used("text").alias("used"), "label").collect()
-    weights, bias = _fit([np.array(r["used"], dtype=np.int64) for r in sample],
-                         np.array([r["label"] for r in sample], dtype=float), ratios, ridge)
-    return _model(features, weights, bias)
+    @F.udf(VectorUDT())
+    def vector(places):
+        return Vectors.sparse(len(shared.value.weights), places, shared.value.weights[places])
+
+    sample = stored(spark, rows.select(used("text").alias("used"), "label"), "toxicity-features")
+    fitted = LogisticRegression(labelCol="label", regParam=ridge / (n1 + n0), standardization=False).fit(
+        sample.select(vector("used").alias("features"), "label"))
+    return _model(features, fitted.coefficients.toArray() * ratios, float(fitted.intercept))
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:

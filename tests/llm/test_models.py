@@ -56,6 +56,15 @@ def test_toxicity_of_unseen_texts(spark):
     assert docs.where("doc_id = 0").select(toxicity_score(spark, nothing, F.col("text"))).first()[0] < 0.01
 
 
+def test_rare_toxic_words_count(spark):
+    """'blarg' and 'snorf' are made-up insults; 'snorf' is in 5 of 1,200 toxic texts."""
+    rng = random.Random(6)
+    rows = [(i, f"{invented(rng, 'aa', 8)} {'' if i % 5 else 'snorf' if i < 25 else 'blarg'}", int(i % 5 == 0)) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(spark, docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert model.score(b"ka snorf to") >= 0.7 > model.score(b"ka mi to")
+
+
 def test_toxicity_counts_characters():
     assert len(grams("привет réelle".encode())) == len(grams(b"abcdef ghijkl"))
     assert len(np.intersect1d(grams("ÉTÉ".encode()), grams("été".encode()))) == len(grams("été".encode()))
