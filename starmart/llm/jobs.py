@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from starmart.llm.common import fold
 from starmart.llm.context_tree import score_texts
 from starmart.llm.decontaminate import find_contamination
+from starmart.llm.divergence import source_divergence
 from starmart.llm.language import learn_profiles, predicted_language
 from starmart.llm.neighbours import nearest_neighbours
 from starmart.llm.packing import pack_documents
 from starmart.llm.perspectives import rotate_perspectives
+from starmart.llm.resampling import resample
+from starmart.llm.sentence_pieces import decoded, encode_texts
 from starmart.llm.simhash import near_duplicates
 from starmart.llm.toxicity import learn_toxicity, toxicity_score
 from starmart.llm.training_order import training_order_of
@@ -101,3 +104,23 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 4) == 2
     found = predicted_language(spark, learn_profiles(docs.where(~held_out)), F.col("text"))
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("f")).select("doc_id", "held_out", "f.*")
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every text into SentencePiece ids and decode them again; checksums of both."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_texts(_table(spark, folder, "documents"), model)
+    return encoded.select(
+        "doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decoded(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from those of the other sources and of the whole language."""
+    return source_divergence(spark, _table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents in proportion to their likeness to the benchmark texts."""
+    drawn = resample(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
