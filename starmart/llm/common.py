@@ -33,6 +33,11 @@ def without(docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> Dat
     return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
 
 
+def row_key(id_column: Column, text: Column) -> Column:
+    """A checksum of id and text together, which tells apart different texts that share an id."""
+    return F.xxhash64(id_column, text)
+
+
 def slices(batch: pa.RecordBatch, column: int, size: int = 1 << 20):
     """Cut a batch into runs of rows with about ``size`` bytes in a binary column, one row at least."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())

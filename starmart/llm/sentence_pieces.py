@@ -25,7 +25,7 @@ from starmart.llm.common import slices
 MARK = "▁"  # stands for a space
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 WORD_START = re.compile(f"(?<!{MARK}){MARK}")
-TABLE_WORDS = 500_000  # the table starts anew beyond this many words
+TABLE_WORDS = 200_000  # the table starts anew beyond this many words
 TABLE_LETTERS = 100  # longer words don't stay in the table
 RUN = 1 << 20  # letters, or ids, handled at once
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import stored
+from starmart.llm.common import row_key, stored
 from starmart.llm.components import component_roots
 
 SEED = 42
@@ -199,3 +199,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 4
              .select("fingerprint", F.coalesce("root", "id").alias("component_id")))
     return prints.join(named, "fingerprint", "left").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def group_representatives(spark: SparkSession, docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
+                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(key): the ``row_key`` of one row from each near-duplicate group, that with the smallest id.
+
+    Null ids come last, and of one id's texts the smallest key is taken. Rows
+    that share an id are grouped by their texts alone. Only ids, keys and
+    fingerprints are moved.
+    """
+    row = F.struct(F.col(id_col).isNull(), F.col(id_col), row_key(F.col(id_col), F.col(text_col)).alias("key"))
+    prints = stored(spark, with_fingerprint(docs.withColumn("_row", row), "_row", text_col, shingle_words), "fingerprints")
+    leaves = stored(spark, prints.select("fingerprint").distinct().select(F.col("fingerprint").alias("id"), "fingerprint"), "leaves")
+    roots = component_roots(spark, near_links(spark, leaves, max_bits))
+    return (prints.join(roots, prints["fingerprint"] == roots["node"], "left")
+            .groupBy(F.coalesce("root", "fingerprint")).agg(F.min("id").alias("first")).select("first.key"))

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # The split pattern of byte-level BPE vocabularies: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# tiktoken's split pattern fails on some million white-space characters in a row.
+LONG_SPACE = re.compile(r"\s{100000}")
+
 _LOADED: dict[str, tiktoken.Encoding] = {}
+_SLOWER: dict[str, Tokenizer] = {}
 
 
 def _byte_letters() -> dict[str, int]:
@@ -36,8 +42,15 @@ def encoding(path: str) -> tiktoken.Encoding:
     return _LOADED[path]
 
 
+def text_ids(path: str, text: str) -> list[int]:
+    """The ids of ``text``. ``tokenizers`` gives the same ones, more slowly, and takes any white space."""
+    if not LONG_SPACE.search(text):
+        return encoding(path).encode(text, allowed_special="all")
+    if path not in _SLOWER:
+        _SLOWER[path] = Tokenizer.from_file(path)
+    return _SLOWER[path].encode(text, add_special_tokens=False).ids
+
+
 def token_ids(path: str, text: str | None, end_id: int) -> np.ndarray:
     """The ids of ``text`` (null: none) followed by ``end_id``, as little-endian unsigned 32-bit integers."""
-    ids = encoding(path).encode(text, allowed_special="all") if text else []
-    ids.append(end_id)
-    return np.array(ids, dtype="<u4")
+    return np.array([*(text_ids(path, text) if text else []), end_id], dtype="<u4")

@@ -10,6 +10,7 @@ from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
 from starmart.llm.packing import pack_documents, plan_sequences
+from starmart.llm.tokens import token_ids
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +68,9 @@ def test_repeats_and_empty_table(spark, vocabulary):
     got = pack_documents(spark, docs, vocabulary).collect()
     assert len(got) == 3 and len({(r["sequence_id"], r["offset"]) for r in got}) == 3
     assert pack_documents(spark, docs.limit(0), vocabulary).collect() == []
+
+
+@pytest.mark.parametrize("text", [" " * 3_000_000, "a" + " \n" * 1_000_000 + "b c", "a  b" + "\t" * 99_999 + " c"])
+def test_long_white_space(vocabulary, text):
+    ids = Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids
+    assert token_ids(vocabulary, text, 2).tolist() == [*ids, 2]
