@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schema as S
 from starmart.functions import utc_day
@@ -43,6 +44,7 @@ from starmart.operators.ranking import number_rows
 from starmart.operators.star import Star
 from starmart.plans.integrity import reconcile
 from starmart.session import new_run_id
+from starmart.sources.feed_csv import read_feed_csv
 from starmart.sources.staging import read_staged_feed, write_staged_feed
 from starmart.sources.warehouse import DIMENSIONS, FACTS, Warehouse
 
@@ -53,6 +55,13 @@ LOADED_ROW_COLUMNS = ["source_file", "line_number", "location_id", "date_id", "p
                       "country_region", "full_date", *S.FACT_MEASURES]
 
 
+CSV_LOAD_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()), T.StructField("location_id", T.LongType()),
+    T.StructField("date_id", T.LongType()), T.StructField("province_state", T.StringType()),
+    T.StructField("country_region", T.StringType()), T.StructField("full_date", T.DateType()),
+    *(T.StructField(m, S.MEASURE_TYPE) for m in S.FACT_MEASURES), T.StructField("feed_note", T.StringType())])
+
+
 @dataclass(frozen=True)
 class LoadResult:
     load_id: str
@@ -115,6 +124,29 @@ def _load_pending(wh: Warehouse, pending: DataFrame, bad_files: DataFrame, label
     return LoadResult(load_id, valid)
 
 
+def load_csv_files(wh: Warehouse, root: str) -> DataFrame:
+    """Load the CSV files below ``root`` that no earlier load holds; one row per appended fact, with its note.
+
+    The files are parsed once, into a landed copy that the load's passes read.
+    Afterwards the confirmed total of the staged feed is compared with that of
+    the appended facts; a difference raises an error. Files without a record
+    below their header leave nothing to load and may come again.
+    """
+    load_id = new_run_id()
+    landed = wh.path("landed", load_id)
+    pending_feed(wh, read_feed_csv(wh.spark, root)).write.mode("errorifexists").parquet(landed)
+    done = load_feed(wh, wh.spark.read.schema(S.FEED_ROWS_SCHEMA).parquet(landed), load_id=load_id)
+    if done is None:
+        return wh.spark.createDataFrame([], CSV_LOAD_SCHEMA)
+    staged = read_staged_feed(wh.spark, wh.path("staged", load_id))
+    check = reconcile(staged, wh.batch("observation_fact", load_id), ["confirmed"]).first()
+    if not check["ok"]:
+        raise ValueError(f"load {load_id}: confirmed is {check['source_total']} in the files, {check['warehouse_total']} in the star")
+    rows = loaded_rows(wh, wh.spark.createDataFrame([(load_id,)], "load_id string"))
+    return (rows.join(staged.select("source_file", "line_number", "feed_note"), ["source_file", "line_number"])
+            .select(*CSV_LOAD_SCHEMA.fieldNames()))
+
+
 def loaded_rows(wh: Warehouse, load_ids: DataFrame | None = None) -> DataFrame:
     """Facts appended by committed loads, with their natural keys and lineage."""
     facts = wh.batches("observation_fact")

@@ -2,24 +2,34 @@
 
 Delivered files do not agree on column order, so Spark's CSV reader, which
 takes one header for all files and binds by position, cannot read them
-together. Instead the files are read as text lines (splittable, so a large
-file spreads over many tasks) and:
-
-1. each line gets its physical line number: rows of one file split keep their
-   file order, so a line's number is the line count of the earlier splits of
-   its file plus its position in its split (the split counts are a table of
-   one row per split, broadcast);
-2. line 1 of each file is its header, parsed into the list of column names;
-3. every other line is parsed with ``from_csv`` (quotes doubled) and each
+together, and with fields that span lines it reads each file in one task.
+Instead the files are read as text lines (splittable, so a large file spreads
+over many tasks) and:
+
+1. a line begins a record unless an odd number of quotes stands before it in its
+   file. Each file split counts its own lines and quotes, for both cases of how
+   it may begin; a table of one row per split then tells which case holds, and
+   the line numbers before it;
+2. the lines of a record that spans several are brought together; all others
+   stay where they were read;
+3. the record on line 1 of each file is its header, parsed into the list of
+   column names;
+4. every other record is parsed with ``from_csv`` (quotes doubled) and each
    wanted column is taken from the position its name has in that file's
    header, so a column missing from a file reads as null.
 
-Empty fields read as null. Records must not span lines: the delivered files
-carry one record per physical line.
+Empty fields read as null. A record ends with a line feed, or a carriage return
+and a line feed. A quote that is never closed takes in the rest of its file, as
+in any CSV reader.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,21 +38,71 @@ from starmart import schema as S
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every physical line of the text files below ``root`` with its file and 1-based line number."""
+def lines_in_splits(lines: DataFrame) -> DataFrame:
+    """Add each line's place in its file split and what the quotes before it there tell.
+
+    ``_open`` is 1 after an odd number of quotes in the split. ``_start0`` and
+    ``_start1`` are the place where the line's record begins if the split
+    itself begins outside or inside quotes; -1 if that is in an earlier split.
+    Lines keep the order in which they are read, so nothing is sorted or moved.
+    """
+    names = lines.columns
+
+    def number(batches):
+        split, at, opened, starts = None, 0, 0, [-1, -1]
+        for batch in batches:
+            paths, blocks = batch.column(names.index("_path")), batch.column(names.index("_block"))
+            odd = batch.column(names.index("_odd")).to_numpy()
+            new = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(blocks[1:], blocks[:-1]))
+            edges = [0, *(np.flatnonzero(new.to_numpy(zero_copy_only=False)) + 1).tolist(), len(batch)]
+            columns = [[], [], [], []]
+            for a, b in pairwise(edges):
+                if a == b:
+                    continue
+                if (here := (paths[a].as_py(), blocks[a].as_py())) != split:
+                    split, at, opened, starts = here, 0, 0, [-1, -1]
+                after = (opened + np.cumsum(odd[a:b])) % 2
+                before = np.r_[opened, after[:-1]]
+                place = np.arange(at, at + b - a)
+                begun = [np.maximum.accumulate(np.where(before == case, place, starts[case])) for case in (0, 1)]
+                for column, values in zip(columns, (place, before, *begun)):
+                    column.append(values)
+                at, opened, starts = at + b - a, int(after[-1]), [int(x[-1]) for x in begun]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *(pa.array(np.concatenate([np.zeros(0, np.int64), *c]).astype(np.int64)) for c in columns)],
+                names=[*names, "_at", "_open", "_start0", "_start1"])
+
+    added = "".join(f", {c} long" for c in ("_at", "_open", "_start0", "_start1"))
+    return lines.mapInArrow(number, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema) + added)
+
+
+def numbered_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the CSV files below ``root`` as text, with its file and the number of its first line."""
     root = root.rstrip("/")
-    lines = (spark.read.option("recursiveFileLookup", "true").text(root)
-             .select("value",
-                     F.col("_metadata.file_path").alias("_path"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_pos")))
-    splits = lines.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+             .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+                     (quotes % 2).cast("long").alias("_odd"), "value"))
+    splits = lines_in_splits(lines.drop("value")).groupBy("_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_odd").alias("_quotes"), F.max("_start0").alias("_last0"), F.max("_start1").alias("_last1"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_path", "_block", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = lines.join(offsets, ["_path", "_block"])
-    number = F.col("_before") + (F.col("_pos") - F.col("_first")) + 1
-    return numbered.select("_path", number.cast("long").alias("line_number"), "value")
+    begins = splits.select("_path", "_block", "_last0", "_last1", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+                           (F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)) % 2).alias("_inside"))
+    last = F.when(F.col("_inside") == 0, F.col("_last0")).otherwise(F.col("_last1"))
+    begins = begins.withColumn("_last", F.when(last >= 0, F.col("_before") + last + 1))
+    begins = begins.select("_path", "_block", "_before", "_inside", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+
+    placed = lines_in_splits(lines).join(begins, ["_path", "_block"])
+    start = F.when(F.col("_inside") == 0, F.col("_start0")).otherwise(F.col("_start1"))
+    placed = placed.select(
+        "_path", F.when(start >= 0, F.col("_before") + start + 1).otherwise(F.col("_carried")).alias("line_number"),
+        (F.col("_before") + F.col("_at") + 1).alias("_line"), "value",
+        ((F.col("_open") == F.col("_inside")) & (F.col("_odd") == 0)).alias("_whole"))
+    in_order = F.array_sort(F.collect_list(F.struct("_line", "value")))
+    spanning = (placed.where(~F.col("_whole")).groupBy("_path", "line_number")
+                .agg(F.array_join(F.transform(in_order, lambda x: x["value"]), "\n").alias("value")))
+    records = placed.where("_whole").select("_path", "line_number", "value").unionByName(spanning)
+    return records.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
 
 
 def relative_name(path_col, root: str):
@@ -55,12 +115,12 @@ def relative_name(path_col, root: str):
 def read_feed_csv(spark: SparkSession, root: str, header_map: dict[str, str] | None = None) -> DataFrame:
     """Feed rows of the CSV files below ``root``, columns matched by header name.
 
-    source_file is the file's path below ``root``; line_number counts the
-    header as line 1. ``header_map`` maps header names to output columns.
-    Files may have any number of columns.
+    source_file is the file's path below ``root``; line_number is the line on
+    which the record begins, the header being line 1. ``header_map`` maps
+    header names to output columns. Files may have any number of columns.
     """
     header_map = header_map or S.FEED_HEADER
-    lines = numbered_lines(spark, root)
+    lines = numbered_records(spark, root)
     commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
     width = 1 + (lines.filter(F.col("line_number") == 1).agg(F.max(commas)).first()[0] or 0)  # of the widest header
     schema = ", ".join(f"c{i} STRING" for i in range(width))
