@@ -438,7 +438,25 @@ def reload_days(spark, folder, from_day: str = "2020-05-01", to_day: str = "2020
 
 def merge_place_variants(spark, folder):
     """Location members after merging those that differ in case, outer spaces or Unicode form alone."""
-    return K.merge_place_variants(star(spark, folder), run_folder(spark, "merged_places"))
+    wh = Warehouse(spark, run_folder(spark, "merged_places"))
+    wh.adopt(star(spark, folder))
+    return K.merge_place_variants(wh)
+
+
+def maintain_report_sums(spark, folder, from_day: str = "2020-05-01", to_day: str = "2020-06-15"):
+    """The stored sums by country and day after daily loads, a corrected span, merged places and a repeated load.
+
+    The dashboard and the worldwide totals are then saved from the sums alone.
+    """
+    wh = Warehouse(spark, run_folder(spark, "report_sums"))
+    wh.adopt(star(spark, folder))
+    feed, files = feed_rows(spark, folder), feed_files(spark, folder)
+    L.replay_daily_loads(wh, feed, files)
+    K.reload_days(wh, wh.star(), clean(spark, folder), from_day, to_day)
+    K.merge_place_variants(wh)
+    L.replay_daily_loads(wh, feed, files)
+    X.export_reports(wh.star(), X.ReportStore(spark, wh.path("reports")))
+    return R.stored_country_days(wh.star())
 
 
 def refresh_dashboard(spark, folder):

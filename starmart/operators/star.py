@@ -37,9 +37,11 @@ class Star:
 
         The facts are summed once per (location, date) pair; the per-location and
         per-date sums are derived from that small table, so a dashboard run
-        reads the fact table once whatever the number of reports.
+        reads the fact table once whatever the number of reports. A stored star
+        that brings these sums along is not read at all.
         """
-        pairs = facts_by(self.observation_fact, ["location_id", "date_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        pairs = self.pair_sums if self.pair_sums is not None else facts_by(self.observation_fact, ["location_id", "date_id"])
+        pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
         loc = resum(pairs, ["location_id"], sum_type=S.WIDE_SUM_TYPE).persist(StorageLevel.MEMORY_AND_DISK)
         dates = resum(pairs, ["date_id"], sum_type=S.WIDE_SUM_TYPE).persist(StorageLevel.MEMORY_AND_DISK)
         return replace(self, location_sums=loc, date_sums=dates, pair_sums=pairs)

@@ -1,8 +1,9 @@
 """Corrections of a stored star: a span of days loaded anew, and variants of one place merged.
 
-Both write the corrected star as a new committed load of a ``Warehouse``:
-members before the facts that use them, and all facts at once, so readers
-move from the old star to the corrected one in a single step.
+A correction rewrites only the fact batches that hold facts it changes. The
+stored sums tell which these are. New members are published before the facts
+that use them, and all replaced facts at once, so readers move from the old star
+to the corrected one in a single step.
 """
 
 from __future__ import annotations
@@ -17,33 +18,43 @@ from pyspark.sql import types as T
 
 from starmart import schema as S
 from starmart.operators.dimensions import lookup_keys, new_date_members, new_location_members
-from starmart.operators.star import Star, facts_by
+from starmart.operators.star import Star, resum
 from starmart.plans.load import GIVEN_ROWS_SQL, NEW_ROWS_SQL, summary_sql
 from starmart.session import new_run_id
-from starmart.sources.warehouse import DIMENSIONS, FACTS, Warehouse, publish_star
+from starmart.sources.warehouse import DIMENSIONS, FACT_BATCH_SCHEMA, FACTS, REPLACED, Warehouse
+
+
+def batches_with(wh: Warehouse, keys: DataFrame, key: str) -> list[str]:
+    """The fact batches that hold a fact with one of ``keys``; without stored sums, all of them."""
+    if not wh.has_sums():
+        return wh.table_ids("observation_fact")
+    found = wh.batches("fact_sums").join(keys.select(key), key, "left_semi").select("load_id").distinct()
+    return [r["load_id"] for r in found.collect()]  # one row per batch at most
 
 
 def reload_days(wh: Warehouse, star: Star, clean: DataFrame, from_day: str, to_day: str) -> Star:
     """Replace the facts of the days from ``from_day`` to ``to_day`` by what the clean feed says.
 
-    Facts of other days stay, also those whose date has no member. The
-    corrected star goes to ``wh``, which must be empty. Running it again on
-    the result gives the same star.
+    Facts of other days stay, also those whose date has no member. An empty
+    ``wh`` takes in ``star`` first; another is corrected as it is, and only
+    the months that the days touch are written again. Running it twice gives
+    the same star as running it once.
     """
-    columns = S.FACT_SCHEMA.fieldNames()
-    inside = clean.filter(F.col("last_update").between(F.lit(from_day).cast("date"), F.lit(to_day).cast("date")))
-    rows = inside.drop("feed_note").persist(StorageLevel.MEMORY_AND_DISK)
+    if not wh.committed_ids(FACTS):
+        wh.adopt(star)
+    columns = FACT_BATCH_SCHEMA.fieldNames()
+    span = F.lit(from_day).cast("date"), F.lit(to_day).cast("date")
+    rows = clean.filter(F.col("last_update").between(*span)).drop("feed_note").persist(StorageLevel.MEMORY_AND_DISK)
     load_id = new_run_id()
     try:
-        wh.write("location_dim", star.location_dim.unionByName(new_location_members(rows, star.location_dim)), load_id)
-        wh.write("date_dim", star.date_dim.unionByName(new_date_members(rows, star.date_dim)), load_id)
+        days = wh.table("date_dim").filter(F.col("full_date").between(*span)).select("date_id")
+        wh.write("location_dim", new_location_members(rows, wh.table("location_dim")), load_id)
+        wh.write("date_dim", new_date_members(rows, wh.table("date_dim")), load_id)
         wh.commit(load_id, DIMENSIONS)
-        days = star.date_dim.filter(
-            F.col("full_date").between(F.lit(from_day).cast("date"), F.lit(to_day).cast("date"))).select("date_id")
-        kept = star.observation_fact.join(days, "date_id", "left_anti").select(*columns)
-        added = lookup_keys(rows, wh.table("location_dim"), wh.table("date_dim")).select(*columns)
-        wh.write("observation_fact", kept.unionByName(added), load_id)
-        wh.commit(load_id, FACTS)
+        old = batches_with(wh, days, "date_id")
+        kept = wh.batches("observation_fact").filter(F.col("load_id").isin(old)).join(days, "date_id", "left_anti")
+        added = lookup_keys(rows, wh.table("location_dim"), wh.table("date_dim"))
+        wh.replace_facts(kept.select(*columns).unionByName(added.select(*columns)), old, load_id)
     finally:
         rows.unpersist()
     return wh.star()
@@ -55,16 +66,16 @@ def plain_text(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).lower().strip(" "))
 
 
-def merge_place_variants(star: Star, root: str) -> DataFrame:
+def merge_place_variants(wh: Warehouse) -> DataFrame:
     """Merge members that differ in case, outer spaces or Unicode form alone; one row per member left.
 
     The smallest id stays, with its province text. Alike countries all take the
-    spelling that most members had. The merged star, its facts repointed, is
-    stored at ``root``; facts without a member stay as they are.
+    spelling that most members had. Only fact batches with a fact of a merged
+    member are written again; facts without a member stay as they are.
     """
     alike = ["_province", "_country"]
-    members = star.location_dim.select("*", plain_text("province_state").alias("_province"),
-                                       plain_text("country_region").alias("_country"))
+    members = wh.table("location_dim").select("*", plain_text("province_state").alias("_province"),
+                                              plain_text("country_region").alias("_country"))
     spelling = (members.groupBy("_country", "country_region").agg(F.count("*").alias("n"))
                 .groupBy("_country").agg(F.min(F.struct(-F.col("n"), "country_region")).alias("s"))
                 .select("_country", "s.country_region"))
@@ -72,12 +83,17 @@ def merge_place_variants(star: Star, root: str) -> DataFrame:
               .agg(F.min(F.struct("location_id", "province_state")).alias("first"), F.count("*").alias("members_merged"))
               .join(spelling, "_country")
               .select(*alike, "first.location_id", "first.province_state", "country_region", "members_merged"))
-    new_ids = members.select("location_id", *alike).join(
-        merged.select(*alike, F.col("location_id").alias("_kept_id")), alike).select("location_id", "_kept_id")
-    facts = (star.observation_fact.join(new_ids, "location_id", "left")
-             .withColumn("location_id", F.coalesce("_kept_id", "location_id")).drop("_kept_id"))
-    stored = publish_star(star.location_dim.sparkSession, Star(merged, star.date_dim, facts), root, new_run_id())
-    sums = facts_by(stored.table("observation_fact"), ["location_id"])
+    moved = members.select("location_id", *alike).join(
+        merged.select(*alike, F.col("location_id").alias("_kept_id")), alike).where("location_id <> _kept_id")
+    old = batches_with(wh, moved, "location_id")
+    facts = (wh.batches("observation_fact").filter(F.col("load_id").isin(old))
+             .join(moved.select("location_id", "_kept_id"), "location_id", "left")
+             .withColumn("location_id", F.coalesce("_kept_id", "location_id")))
+    load_id, places = new_run_id(), wh.table_ids("location_dim")
+    wh.write("location_dim", merged.select(*S.LOCATION_DIM_SCHEMA.fieldNames()), load_id)
+    wh.replace_facts(facts.select(*FACT_BATCH_SCHEMA.fieldNames()), old, load_id, more=[
+        (load_id, DIMENSIONS, None, None), *((i, f"{REPLACED} location_dim", None, None) for i in places)])
+    sums = resum(wh.batches("fact_sums"), ["location_id"])
     return merged.join(sums, "location_id", "left").select(
         "location_id", "province_state", "country_region", "members_merged",
         F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"),
@@ -103,3 +119,17 @@ SELECT g.location_id, g.province_state, s.country_region, g.members_merged, coun
 FROM g JOIN spelling s ON s.c = g.c JOIN m ON m.p = g.p AND m.c = g.c
 LEFT JOIN observation_fact f ON f.location_id = m.location_id
 GROUP BY g.location_id, g.province_state, s.country_region, g.members_merged"""
+
+
+# All facts after daily loads, the reloaded span and the merge of places.
+REPORT_SUMS_SQL = f"""WITH places AS (SELECT province_state, country_region FROM location_dim
+  UNION SELECT province_state, country_region FROM ({NEW_ROWS_SQL})),
+spelling AS (SELECT trim(lower(nfc_normalize(country_region)), ' ') AS c, country_region FROM places GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY c ORDER BY count(*) DESC, country_region) = 1),
+facts AS (SELECT * FROM ({GIVEN_ROWS_SQL})
+  WHERE full_date IS NULL OR full_date NOT BETWEEN DATE '2020-05-01' AND DATE '2020-06-15'
+  UNION ALL SELECT * FROM ({NEW_ROWS_SQL}))
+SELECT s.country_region, full_date, count(*) AS fact_rows, CAST(sum(confirmed) AS DECIMAL(28,4)) AS confirmed,
+  CAST(sum(deaths) AS DECIMAL(28,4)) AS deaths, CAST(sum(recovered) AS DECIMAL(28,4)) AS recovered
+FROM facts f LEFT JOIN spelling s ON s.c = trim(lower(nfc_normalize(f.country_region)), ' ')
+GROUP BY s.country_region, full_date"""

@@ -119,8 +119,8 @@ def _load_pending(wh: Warehouse, pending: DataFrame, bad_files: DataFrame, label
                       F.when(F.col("_rejected"), F.lit(REJECTED)).otherwise(F.lit(LOADED)).alias("status"),
                       F.coalesce(F.col("facts_appended"), F.lit(0)).cast("long").alias("facts_appended")))
     wh.write("file_ledger", ledger, load_id)
-    valid = wh.batch("observation_fact", load_id).count()
-    wh.commit(load_id, FACTS, rows=valid, label=label)
+    valid = wh.sum_up(load_id).get(load_id, 0)
+    wh.commit_many([(load_id, FACTS, valid, label), *wh.sums_marker([load_id])])
     return LoadResult(load_id, valid)
 
 
@@ -246,6 +246,8 @@ def replay_daily_loads(wh: Warehouse, feed: DataFrame, files: DataFrame) -> Data
     file_groups = groups.join(day_ids, groups["day"].eqNullSafe(day_ids["day"])).select(
         "source_file", "grp", "load_id")
     pending = pending_feed(wh, feed).join(file_groups, "source_file")
+    if wh.committed_ids(FACTS) and pending.isEmpty():
+        return _first_load_days(wh)
     bad_files = rejected_files(pending).persist(StorageLevel.MEMORY_AND_DISK)
     staged_path = wh.path("staged", run)
     clean = clean_feed(pending, bad_files).join(file_groups, "source_file")
@@ -296,8 +298,10 @@ def replay_daily_loads(wh: Warehouse, feed: DataFrame, files: DataFrame) -> Data
                       F.coalesce(F.col("facts_appended"), F.lit(0)).cast("long").alias("facts_appended")))
     write_by_day("file_ledger", ledger)
     bad_files.unpersist()
-    counts = {r["load_id"]: r["n"] for r in facts.groupBy("load_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wh.commit_many([(r["load_id"], FACTS, counts.get(r["load_id"], 0), r["label"]) for r in day_ids.collect()])
+    counts = wh.sum_up(run)
+    loads = day_ids.collect()
+    wh.commit_many([*((r["load_id"], FACTS, counts.get(r["load_id"], 0), r["label"]) for r in loads),
+                    *wh.sums_marker([r["load_id"] for r in loads])])
     return _first_load_days(wh)
 
 

@@ -21,6 +21,7 @@ from starmart.operators.ranking import desc_then_name, number_rows, top_k, top_k
 from starmart.operators.star import (
     Star,
     country_totals,
+    resum,
     totals_by_both,
     totals_by_date_attrs,
     totals_by_location_attrs,
@@ -188,7 +189,15 @@ def country_cards_all(star: Star) -> DataFrame:
 
 def global_kpis(star: Star) -> DataFrame:
     """Worldwide sums over every fact row (no join); nulls when there are no facts."""
-    return star.observation_fact.agg(*[F.sum(m).cast(S.SUM_TYPE).alias(m) for m in S.MEASURES])
+    rows = star.location_sums if star.location_sums is not None else star.observation_fact
+    return rows.agg(*[F.sum(m).cast(S.SUM_TYPE).alias(m) for m in S.MEASURES])
+
+
+def stored_country_days(star: Star) -> DataFrame:
+    """A stored star's sums by country and day; facts without a place or date member count under null."""
+    named = (star.pair_sums.join(star.location_dim.select("location_id", "country_region"), "location_id", "left")
+             .join(star.date_dim.select("date_id", "full_date"), "date_id", "left"))
+    return resum(named, ["country_region", "full_date"])
 
 
 def province_totals(star: Star) -> DataFrame:

@@ -11,6 +11,12 @@ fact batch, the per-file ledger, the quarantine and the staged feed). A load
 that stops between the two leaves members without facts, never facts without
 members.
 
+Facts can also be stored by month, one batch per month of observation, so that
+a correction replaces the months it touches and leaves all other files alone.
+A warehouse that holds the whole star keeps sums of each fact batch by place and
+date beside it. They are published by the same marker as the facts, so they
+always agree, and reports read them instead of the facts.
+
 The base star, the tables as earlier loads left them, is read as it is and is
 never rewritten; the current table is the base plus the committed batches.
 One writer at a time is assumed; that writer keeps the committed load ids it
@@ -20,6 +26,7 @@ last read and reads them again after each of its commits.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +34,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schema as S
-from starmart.operators.star import Star
+from starmart.operators.star import Star, facts_by, resum
 from starmart.session import new_run_id
 
 DIMENSIONS = "dimensions"
 FACTS = "facts"
+MONTHS = "months"  # marks a batch with the facts of one month
+SUMS = "sums"  # marks a fact batch whose sums are stored
 REPLACED = "replaced"  # marks a load whose rows a merged batch holds
 
 COMMIT_SCHEMA = T.StructType([
@@ -52,10 +61,15 @@ FILE_LEDGER_SCHEMA = T.StructType([
 FACT_BATCH_SCHEMA = T.StructType(S.FACT_SCHEMA.fields + [
     T.StructField("source_file", T.StringType()), T.StructField("line_number", T.LongType())])
 
+FACT_SUMS_SCHEMA = T.StructType([
+    T.StructField("location_id", T.LongType()), T.StructField("date_id", T.LongType()),
+    T.StructField("fact_rows", T.LongType()), *(T.StructField(m, S.SUM_TYPE) for m in S.MEASURES)])
+
 BATCH_SCHEMAS = {
     "location_dim": S.LOCATION_DIM_SCHEMA,
     "date_dim": S.DATE_DIM_SCHEMA,
     "observation_fact": FACT_BATCH_SCHEMA,
+    "fact_sums": FACT_SUMS_SCHEMA,
     "file_ledger": FILE_LEDGER_SCHEMA,
     "quarantine": S.QUARANTINE_SCHEMA,
 }
@@ -102,6 +116,14 @@ class Warehouse:
                 r["load_id"] for r in self.committed(stage).select("load_id").collect())
         return self._committed[stage]
 
+    def table_ids(self, name: str) -> list[str]:
+        """The committed batches of one stored table that no correction has replaced."""
+        ids = set(self.committed_ids(TABLE_STAGE.get(name, FACTS)))
+        if name in ("observation_fact", "fact_sums"):
+            name = "observation_fact"
+            ids.update(self.committed_ids(MONTHS))
+        return sorted(ids.difference(self.committed_ids(f"{REPLACED} {name}")))
+
     def batches(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Committed batches of a stored table, with their load_id.
 
@@ -110,7 +132,7 @@ class Warehouse:
         """
         schema = schema or BATCH_SCHEMAS[name]
         with_id = T.StructType(schema.fields + [T.StructField("load_id", T.StringType())])
-        ids = self.committed_ids(TABLE_STAGE.get(name, FACTS))
+        ids = self.table_ids(name)
         if not ids:
             return self.spark.createDataFrame([], with_id)
         try:
@@ -142,8 +164,18 @@ class Warehouse:
         base = self.base.table(name).select(*cols, F.lit(None).cast("string").alias("load_id"))
         return base.unionByName(added)
 
+    def has_sums(self) -> bool:
+        """Whether the stored sums cover all facts."""
+        return self.base is None and set(self.table_ids("observation_fact")) <= set(self.committed_ids(SUMS))
+
     def star(self) -> Star:
-        return Star(self.table("location_dim"), self.table("date_dim"), self.table("observation_fact"))
+        """The current star; with stored sums, if they cover it, which reports then read instead of the facts."""
+        star = Star(self.table("location_dim"), self.table("date_dim"), self.table("observation_fact"))
+        if not self.has_sums():
+            return star
+        pairs = resum(self.batches("fact_sums"), ["location_id", "date_id"])
+        return replace(star, pair_sums=pairs, location_sums=resum(pairs, ["location_id"], sum_type=S.WIDE_SUM_TYPE),
+                       date_sums=resum(pairs, ["date_id"], sum_type=S.WIDE_SUM_TYPE))
 
     def file_ledger(self) -> DataFrame:
         """Files committed by earlier loads: source_file, status, facts_appended, load_id."""
@@ -164,12 +196,60 @@ class Warehouse:
             self.path("_commits"))
         self._committed.clear()
 
+    def write_months(self, facts: DataFrame, date_dim: DataFrame, load_id: str) -> None:
+        """Write facts as one batch per month, named ``<load_id>-<month>``; those without a date member form one too."""
+        months = date_dim.select("date_id", F.date_format("full_date", "yyyy-MM").alias("_month"))
+        batch = F.concat(F.lit(f"{load_id}-"), F.coalesce("_month", F.lit("undated")))
+        for name in set(FACT_BATCH_SCHEMA.fieldNames()).difference(facts.columns):
+            facts = facts.withColumn(name, F.lit(None).cast(FACT_BATCH_SCHEMA[name].dataType))
+        (facts.join(months, "date_id", "left").select(*FACT_BATCH_SCHEMA.fieldNames(), batch.alias("load_id"))
+         .sortWithinPartitions("load_id", "location_id")
+         .write.mode("append").partitionBy("load_id").parquet(self.path("observation_fact")))
+
+    def sum_up(self, load_id: str) -> dict[str, int]:
+        """Facts in each batch just written whose name begins with ``load_id``.
+
+        Their sums by place and date are stored too, unless a base star, which has none, lies below.
+        """
+        with_id = T.StructType(FACT_BATCH_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
+        try:
+            facts = self.spark.read.schema(with_id).parquet(self.path("observation_fact"))
+        except AnalysisException:  # no fact was ever written
+            return {}
+        sums = facts.filter(F.col("load_id").startswith(load_id))
+        if self.base is None:
+            (facts_by(sums, ["load_id", "location_id", "date_id"]).write.mode("append").partitionBy("load_id")
+             .parquet(self.path("fact_sums")))
+            stored = T.StructType(FACT_SUMS_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
+            try:
+                sums = self.spark.read.schema(stored).parquet(self.path("fact_sums")).filter(F.col("load_id").startswith(load_id))
+            except AnalysisException:
+                return {}
+            counted = sums.groupBy("load_id").agg(F.sum("fact_rows").alias("n"))
+        else:
+            counted = sums.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"))
+        return {r["load_id"]: r["n"] for r in counted.collect()}  # one row per batch
+
+    def sums_marker(self, load_ids: list[str]) -> list[tuple]:
+        """Markers which tell that ``sum_up`` has stored the sums of these batches."""
+        return [(load_id, SUMS, None, None) for load_id in load_ids] if self.base is None else []
+
+    def replace_facts(self, facts: DataFrame, old: list[str], load_id: str, more: list[tuple] = ()) -> None:
+        """Publish ``facts``, by month, in place of the fact batches ``old``, with ``more`` markers, all at once."""
+        self.write_months(facts, self.table("date_dim"), load_id)
+        months = self.sum_up(load_id)
+        self.commit_many([*((m, MONTHS, n, None) for m, n in months.items()), *self.sums_marker(list(months)),
+                          *((i, f"{REPLACED} observation_fact", None, None) for i in old), *more])
+
     def adopt(self, star: Star) -> None:
         """Store a whole star as the first load of an empty warehouse, published at once."""
         load_id = new_run_id()
-        for name, schema in S.STAR_SCHEMAS.items():
-            self.write(name, star.table(name).select(*schema.fieldNames()), load_id)
-        self.commit_many([(load_id, DIMENSIONS, None, None), (load_id, FACTS, None, None)])
+        for name in ("location_dim", "date_dim"):
+            self.write(name, star.table(name).select(*S.STAR_SCHEMAS[name].fieldNames()), load_id)
+        self.write_months(star.observation_fact, star.date_dim, load_id)
+        months = self.sum_up(load_id)
+        self.commit_many([(load_id, DIMENSIONS, None, None), (load_id, FACTS, None, None), *self.sums_marker([load_id]),
+                          *((m, MONTHS, n, None) for m, n in months.items()), *self.sums_marker(list(months))])
 
     def compact(self, more_tables: dict[str, T.StructType] | None = None) -> None:
         """Merge the batches of all loads into one, so that readers open few large files.
@@ -180,13 +260,17 @@ class Warehouse:
         of any tables stored here besides the usual ones. The merged batch has
         no label, so what each load added can no longer be told apart.
         """
-        old = sorted({*self.committed_ids(DIMENSIONS), *self.committed_ids(FACTS)})
-        if len(old) < 2:
+        old = sorted({*self.committed_ids(DIMENSIONS), *self.committed_ids(FACTS), *self.committed_ids(MONTHS)})
+        if len({*self.committed_ids(DIMENSIONS), *self.committed_ids(FACTS)}) < 2:
             return
         merged = new_run_id()
         for name, schema in {**BATCH_SCHEMAS, **(more_tables or {})}.items():
-            self.write(name, self.batches(name, schema).drop("load_id"), merged)
-        self.commit_many([(merged, DIMENSIONS, None, None), (merged, FACTS, None, None),
+            if name not in ("observation_fact", "fact_sums"):
+                self.write(name, self.batches(name, schema).drop("load_id"), merged)
+        self.write_months(self.batches("observation_fact").drop("load_id"), self.table("date_dim"), merged)
+        months = self.sum_up(merged)
+        self.commit_many([(merged, DIMENSIONS, None, None), (merged, FACTS, None, None), *self.sums_marker([merged]),
+                          *((m, MONTHS, n, None) for m, n in months.items()), *self.sums_marker(list(months)),
                           *[(load_id, REPLACED, None, None) for load_id in old]])
 
 
