@@ -91,7 +91,7 @@ class Warehouse:
         self.base = base
         # Committed load ids per stage, as last read; the single writer drops
         # this whenever it commits.
-        self._committed: dict[str, list[str]] = {}
+        self._committed: dict[str, list[str]] | None = None
 
     def path(self, name: str, load_id: str | None = None) -> str:
         p = f"{self.root}/{name}"
@@ -110,11 +110,14 @@ class Warehouse:
                 .join(replaced, "load_id", "left_anti"))
 
     def committed_ids(self, stage: str) -> list[str]:
-        """Loads committed for a stage: one small row per load, read on the driver."""
-        if stage not in self._committed:
-            self._committed[stage] = sorted(
-                r["load_id"] for r in self.committed(stage).select("load_id").collect())
-        return self._committed[stage]
+        """Loads committed for a stage. The markers, one small row per load and stage, are read once per commit."""
+        if self._committed is None:
+            found: dict[str, set[str]] = {}
+            for row in self.commits().select("load_id", "stage").collect():
+                found.setdefault(row["stage"], set()).add(row["load_id"])
+            gone = found.get(REPLACED, set())
+            self._committed = {name: sorted(ids - gone) for name, ids in found.items()}
+        return self._committed.get(stage, [])
 
     def table_ids(self, name: str) -> list[str]:
         """The committed batches of one stored table that no correction has replaced."""
@@ -191,10 +194,10 @@ class Warehouse:
         """Publish several loads' stage at once: one marker file, one atomic commit."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(load_id, stage, rows, label, now) for load_id, stage, rows, label in markers]
-        self._committed.clear()
+        self._committed = None
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path("_commits"))
-        self._committed.clear()
+        self._committed = None
 
     def write_months(self, facts: DataFrame, date_dim: DataFrame, load_id: str) -> None:
         """Write facts as one batch per month, named ``<load_id>-<month>``; those without a date member form one too."""
