@@ -43,9 +43,9 @@ def star(spark: SparkSession, folder: str) -> Star:
     return read_star(spark, folder)
 
 
-def clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed's staged rows."""
-    return C.clean_feed(feed_rows(spark, folder))
+def clean(spark: SparkSession, folder: str, notes: bool = True) -> DataFrame:
+    """The feed's staged rows, with their notes or without."""
+    return C.clean_feed(feed_rows(spark, folder), notes=notes)
 
 
 # Cleaning and feed accounting.
@@ -56,7 +56,7 @@ def clean_feed(spark, folder):
 
 def valid_row_count(spark, folder):
     """Number of feed lines that survive cleaning."""
-    return C.valid_row_count(clean(spark, folder))
+    return C.valid_row_count(feed_rows(spark, folder))
 
 
 def parse_observation_dates(spark, folder):
@@ -91,12 +91,12 @@ def write_staged_csv(spark, folder):
 # Feed previews and delivery audits.
 def feed_daily_confirmed(spark, folder):
     """Clean rows and confirmed total per observed day, to preview a batch before loading."""
-    return FR.feed_daily_confirmed(clean(spark, folder))
+    return FR.feed_daily_confirmed(clean(spark, folder, notes=False))
 
 
 def feed_country_totals(spark, folder):
     """Clean rows and measure sums per exact country of the feed, before loading."""
-    return FR.feed_country_totals(clean(spark, folder))
+    return FR.feed_country_totals(clean(spark, folder, notes=False))
 
 
 def redelivered_files(spark, folder):
@@ -116,7 +116,7 @@ def repeated_feed_lines(spark, folder):
 
 def late_feed_rows(spark, folder):
     """Clean lines observing a day more than seven days before their file's nominal date."""
-    return FR.late_feed_rows(clean(spark, folder), feed_files(spark, folder))
+    return FR.late_feed_rows(clean(spark, folder, notes=False), feed_files(spark, folder))
 
 
 # Reports over the star.
@@ -269,7 +269,7 @@ def province_confirmed_share(spark, folder):
 # Approximate statistics and the forecast.
 def approx_distinct_locations_by_country(spark, folder):
     """Estimated number of distinct provinces per country of the feed."""
-    return approx.approx_distinct_locations_by_country(clean(spark, folder))
+    return approx.approx_distinct_locations_by_country(clean(spark, folder, notes=False))
 
 
 def approx_confirmed_quantiles_by_country(spark, folder):
@@ -279,23 +279,33 @@ def approx_confirmed_quantiles_by_country(spark, folder):
 
 def approx_heavy_countries(spark, folder):
     """Countries sending at least 1% of the clean lines, with estimated counts, in one pass."""
-    return approx.approx_heavy_countries(clean(spark, folder))
+    return approx.approx_heavy_countries(clean(spark, folder, notes=False))
 
 
 def forecast_confirmed_by_country(spark, folder):
-    """Each country's daily confirmed for the next seven days from a linear trend."""
+    """Each country's daily confirmed for the next seven days."""
     return FC.forecast_confirmed_by_country(star(spark, folder))
 
 
+def backtest_forecast(spark, folder, horizon: int = 14):
+    """The forecast of the last days, made without them, beside what was observed."""
+    return FC.backtest_forecast(star(spark, folder), horizon)
+
+
+def nowcast_daily_confirmed(spark, folder, max_delay: int = 31):
+    """Reported and finally expected confirmed of each day, late lines considered."""
+    return FR.nowcast_daily_confirmed(clean(spark, folder, notes=False), feed_files(spark, folder), max_delay)
+
+
 # Integrity and reconciliation.
 def reconcile_totals(spark, folder):
     """Confirmed total of the clean feed against the fact table as given."""
-    return I.reconcile(clean(spark, folder), star(spark, folder).observation_fact, ["confirmed"])
+    return I.reconcile(clean(spark, folder, notes=False), star(spark, folder).observation_fact, ["confirmed"])
 
 
 def reconcile_all_measures(spark, folder):
     """Each measure's clean feed total against the fact table as given."""
-    return I.reconcile(clean(spark, folder), star(spark, folder).observation_fact)
+    return I.reconcile(clean(spark, folder, notes=False), star(spark, folder).observation_fact)
 
 
 def star_integrity_check(spark, folder):
@@ -316,20 +326,20 @@ def duplicate_fact_rows(spark, folder):
 # Dimension maintenance and loads.
 def new_location_members(spark, folder):
     """Place pairs of the clean feed the location dimension lacks."""
-    new = D.new_members(D.place_candidates(clean(spark, folder)), star(spark, folder).location_dim, D.LOCATION)
+    new = D.new_members(D.place_candidates(clean(spark, folder, notes=False)), star(spark, folder).location_dim, D.LOCATION)
     return new.select("province_state", "country_region")
 
 
 def new_date_members(spark, folder):
     """Dates of the clean feed the date dimension lacks, with calendar parts."""
-    new = D.new_members(D.date_candidates(clean(spark, folder)), star(spark, folder).date_dim, D.DATE)
+    new = D.new_members(D.date_candidates(clean(spark, folder, notes=False)), star(spark, folder).date_dim, D.DATE)
     return D.date_parts(new)
 
 
 def fact_key_lookup(spark, folder):
     """Each clean row's surrogate keys in the current dimensions, null on a miss."""
     s = star(spark, folder)
-    return D.lookup_keys(clean(spark, folder), s.location_dim, s.date_dim).select(
+    return D.lookup_keys(clean(spark, folder, notes=False), s.location_dim, s.date_dim).select(
         "source_file", "line_number", "location_id", "date_id")
 
 
@@ -381,7 +391,7 @@ def reconcile_after_load(spark, folder):
     """Each measure's clean-feed total against what the load added to the facts."""
     base = star(spark, folder)
     wh = _loaded_warehouse(spark, folder, "etl")
-    return I.reconcile(clean(spark, folder), wh.table("observation_fact"), baseline=base.observation_fact)
+    return I.reconcile(clean(spark, folder, notes=False), wh.table("observation_fact"), baseline=base.observation_fact)
 
 
 def _initial(spark, folder) -> Warehouse:
@@ -397,7 +407,7 @@ def initial_load(spark, folder):
 
 def reconcile_initial_load(spark, folder):
     """Clean feed totals against a warehouse freshly loaded from that feed."""
-    return I.reconcile(clean(spark, folder), _initial(spark, folder).table("observation_fact"))
+    return I.reconcile(clean(spark, folder, notes=False), _initial(spark, folder).table("observation_fact"))
 
 
 def resume_interrupted_load(spark, folder, files_per_wave: int = 4):
@@ -433,7 +443,14 @@ def compact_stored_star(spark, folder):
 def reload_days(spark, folder, from_day: str = "2020-05-01", to_day: str = "2020-06-15"):
     """The star after a span of days was loaded anew from the feed, summarised by place and date."""
     wh = Warehouse(spark, run_folder(spark, "reload"))
-    return _star_summary(K.reload_days(wh, star(spark, folder), clean(spark, folder), from_day, to_day))
+    return _star_summary(K.reload_days(wh, star(spark, folder), clean(spark, folder, notes=False), from_day, to_day))
+
+
+def withdraw_files(spark, folder, prefix: str = "northgate/"):
+    """The star after a load whose files with a name that begins with ``prefix`` were taken back."""
+    wh = _loaded_warehouse(spark, folder, "withdrawn")
+    K.withdraw_files(wh, wh.file_ledger().where(F.col("source_file").startswith(prefix)))
+    return _star_summary(wh.star())
 
 
 def merge_place_variants(spark, folder):
@@ -452,7 +469,7 @@ def maintain_report_sums(spark, folder, from_day: str = "2020-05-01", to_day: st
     wh.adopt(star(spark, folder))
     feed, files = feed_rows(spark, folder), feed_files(spark, folder)
     L.replay_daily_loads(wh, feed, files)
-    K.reload_days(wh, wh.star(), clean(spark, folder), from_day, to_day)
+    K.reload_days(wh, wh.star(), clean(spark, folder, notes=False), from_day, to_day)
     K.merge_place_variants(wh)
     L.replay_daily_loads(wh, feed, files)
     X.export_reports(wh.star(), X.ReportStore(spark, wh.path("reports")))

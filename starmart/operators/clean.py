@@ -58,12 +58,16 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return feed.distinct()
 
 
-def clean_feed(feed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+def clean_feed(feed: DataFrame, rejected: DataFrame | None = None, notes: bool = True) -> DataFrame:
     """Staged rows: one per distinct kept line of the feed, typed as the load stores them.
 
     ``rejected`` is the feed's ``rejected_files`` when the caller already has it.
+    Without ``notes``, by far the longest column, that text is neither read nor
+    shuffled and ``feed_note`` is left out.
     """
     rejected = rejected if rejected is not None else rejected_files(feed)
+    if not notes:
+        feed = feed.drop("feed_note")
     dated = (distinct_lines(feed).withColumn("last_update", parse_observation_date("observation_date"))
              .filter(F.col("last_update").isNotNull()))
     lines = dated.join(rejected.select("source_file"), "source_file", "left_anti")
@@ -75,13 +79,15 @@ def clean_feed(feed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
         fill_label("country_region", S.MISSING_COUNTRY).alias("country"),
         *[measure_value(m).alias(m) for m in S.MEASURES],
         F.lit(0).cast(S.MEASURE_TYPE).alias("suspected"),
-        "feed_note",
+        *(["feed_note"] if notes else []),
     )
 
 
-def valid_row_count(clean: DataFrame) -> DataFrame:
-    """One row: the number of staged rows, as the load reports it."""
-    return clean.agg(F.count(F.lit(1)).cast("long").alias("valid_rows"))
+def valid_row_count(feed: DataFrame) -> DataFrame:
+    """One row: the number of lines ``clean_feed`` keeps. Only line keys are shuffled."""
+    dated = feed.filter(parse_observation_date("observation_date").isNotNull()).select(*LINE_KEY).distinct()
+    kept = dated.join(rejected_files(feed).select("source_file"), "source_file", "left_anti")
+    return kept.agg(F.count(F.lit(1)).cast("long").alias("valid_rows"))
 
 
 def parse_observation_dates(feed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Corrections of a stored star: a span of days loaded anew, and variants of one place merged.
+"""Corrections of a stored star: days loaded anew, files taken back, and variants of one place merged.
 
 A correction rewrites only the fact batches that hold facts it changes. The
 stored sums tell which these are. New members are published before the facts
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schema as S
+from starmart.operators.clean import CLEAN_FEED_SQL
 from starmart.operators.dimensions import lookup_keys, new_date_members, new_location_members
 from starmart.operators.star import Star, resum
 from starmart.plans.load import GIVEN_ROWS_SQL, NEW_ROWS_SQL, summary_sql
 from starmart.session import new_run_id
-from starmart.sources.warehouse import DIMENSIONS, FACT_BATCH_SCHEMA, FACTS, REPLACED, Warehouse
-
+from starmart.sources.warehouse import BATCH_SCHEMAS, DIMENSIONS, FACT_BATCH_SCHEMA, FACTS, REPLACED, Warehouse
 
 def batches_with(wh: Warehouse, keys: DataFrame, key: str) -> list[str]:
     """The fact batches that hold a fact with one of ``keys``; without stored sums, all of them."""
@@ -60,6 +60,33 @@ def reload_days(wh: Warehouse, star: Star, clean: DataFrame, from_day: str, to_d
     return wh.star()
 
 
+def withdraw_files(wh: Warehouse, files: DataFrame) -> None:
+    """Take the files named in ``files.source_file`` back out, so that later loads accept them again.
+
+    Exactly the facts, ledger rows and quarantined lines that these files
+    brought go, all at once. Members stay, and so do equal facts of other files.
+    Names that no load has taken in are ignored. Only batches with a row of
+    the files are written again.
+    """
+    names = wh.file_ledger().join(files.select("source_file"), "source_file", "left_semi").select("source_file").distinct()
+    old = {name: [r["load_id"] for r in wh.batches(name).join(names, "source_file", "left_semi")
+                  .select("load_id").distinct().collect()]  # one row per batch at most
+           for name in ("file_ledger", "quarantine", "observation_fact")}
+    if not old["file_ledger"]:
+        return
+
+    def kept(name: str) -> DataFrame:
+        rows = wh.batches(name).filter(F.col("load_id").isin(old[name])).join(names, "source_file", "left_anti")
+        return rows.select(*BATCH_SCHEMAS[name].fieldNames())
+
+    load_id = new_run_id()
+    for name in ("file_ledger", "quarantine"):
+        wh.write(name, kept(name), load_id)
+    wh.replace_facts(kept("observation_fact"), old["observation_fact"], load_id, more=[
+        (load_id, FACTS, None, None), *wh.sums_marker([load_id]),
+        *((i, f"{REPLACED} {name}", None, None) for name in ("file_ledger", "quarantine") for i in old[name])])
+
+
 @F.pandas_udf(T.StringType())
 def plain_text(texts: pd.Series) -> pd.Series:
     """Text composed (NFC), in lower case and without outer spaces. Spark has no function that composes."""
@@ -105,6 +132,10 @@ RELOAD_DAYS_SQL = summary_sql(f"""SELECT * FROM ({GIVEN_ROWS_SQL})
 WHERE full_date IS NULL OR full_date NOT BETWEEN DATE '2020-05-01' AND DATE '2020-06-15'
 UNION ALL SELECT * FROM ({NEW_ROWS_SQL}) WHERE full_date BETWEEN DATE '2020-05-01' AND DATE '2020-06-15'""")
 
+WITHDRAW_FILES_SQL = summary_sql(f"""{GIVEN_ROWS_SQL}
+UNION ALL SELECT province_state, country, last_update, confirmed, deaths, recovered FROM ({CLEAN_FEED_SQL})
+WHERE NOT starts_with(source_file, 'northgate/')""")
+
 MERGE_PLACE_VARIANTS_SQL = """WITH m AS (
   SELECT *, trim(lower(nfc_normalize(province_state)), ' ') AS p, trim(lower(nfc_normalize(country_region)), ' ') AS c
   FROM location_dim),

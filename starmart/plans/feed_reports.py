@@ -29,6 +29,41 @@ def feed_country_totals(clean: DataFrame) -> DataFrame:
         *[F.sum(m).cast(S.SUM_TYPE).alias(m) for m in S.MEASURES])
 
 
+def nowcast_daily_confirmed(clean: DataFrame, files: DataFrame, max_delay: int = 31) -> DataFrame:
+    """Confirmed per observed day as reported so far, and as expected once late lines have arrived.
+
+    A line's delay is the number of days from the day it observes to its
+    file's day, the smallest nominal date. Older days show by how much totals still grow
+    from each delay to the next; these factors complete the younger days.
+    ``expected`` is null where a factor has no days or nothing to grow from.
+    Lines of unlisted files, with a longer delay than ``max_delay``, or of days outside
+    the span of file days don't count.
+
+    The feed is summed by day and delay first, so everything after that works
+    on at most ``max_delay`` + 1 rows a day.
+    """
+    file_days = files.groupBy("source_file").agg(F.min("nominal_date").alias("file_day"))
+    span = file_days.agg(F.min("file_day").alias("start"), F.max("file_day").alias("end")).first()
+    start, end = F.lit(span["start"]).cast("date"), F.lit(span["end"]).cast("date")
+    delay = F.greatest(F.datediff("file_day", "last_update"), F.lit(0))
+    cells = (clean.join(file_days, "source_file").withColumn("delay", delay)
+             .where((F.col("delay") <= max_delay) & F.col("last_update").between(start, end))
+             .groupBy("last_update", "delay").agg(F.sum("confirmed").alias("confirmed"))
+             .withColumn("age", F.datediff(end, "last_update")))
+    steps = F.filter(F.sequence(F.lit(0), F.lit(max_delay)), lambda d: (d > 0) & (d >= F.col("delay")) & (d <= F.col("age")))
+    before = F.sum(F.when(F.col("delay") < F.col("step"), F.col("confirmed")))
+    factors = (cells.withColumn("step", F.explode(steps)).groupBy("step")
+               .agg(F.try_divide(F.sum("confirmed").cast("double"), before.cast("double")).alias("factor")))
+    # Each age still grows by the factors of all later steps; it needs every one of them.
+    growth = (factors.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("step") - 1)))
+              .groupBy("age").agg(F.product("factor").alias("growth"), F.count("factor").alias("known"))
+              .where(F.col("known") == max_delay - F.col("age")).select("age", "growth"))
+    days = cells.groupBy("last_update", "age").agg(F.sum("confirmed").cast(S.SUM_TYPE).alias("reported"))
+    final = F.when(F.col("age") >= max_delay, F.lit(1.0)).otherwise(F.col("growth"))
+    return days.join(growth, "age", "left").select(
+        F.col("last_update").alias("full_date"), "age", "reported", (F.col("reported").cast("double") * final).alias("expected"))
+
+
 def redelivered_files(files: DataFrame) -> DataFrame:
     """Files with more than one delivery, with first and last delivery times."""
     return (files.groupBy("source_file")
@@ -106,3 +141,16 @@ SELECT c.source_file, c.line_number, c.last_update, n.nominal_date,
   CAST(n.nominal_date - c.last_update AS INTEGER) AS lag_days
 FROM ({CLEAN_FEED_SQL}) c JOIN nominal n ON c.source_file = n.source_file
 WHERE n.nominal_date - c.last_update > 7"""
+
+NOWCAST_DAILY_CONFIRMED_SQL = f"""WITH file_days AS (
+  SELECT source_file, min(nominal_date) AS file_day FROM feed_files GROUP BY source_file),
+span AS (SELECT min(file_day) AS first_day, max(file_day) AS last_day FROM file_days),
+kept AS (SELECT last_update AS t, greatest(0, file_day - last_update) AS delay, last_day - last_update AS age, confirmed
+  FROM ({CLEAN_FEED_SQL}) JOIN file_days USING (source_file), span
+  WHERE file_day - last_update <= 31 AND last_update BETWEEN first_day AND last_day),
+factors AS (SELECT d, CAST(sum(confirmed) FILTER (WHERE delay <= d) AS DOUBLE)
+    / nullif(CAST(sum(confirmed) FILTER (WHERE delay <= d - 1) AS DOUBLE), 0) AS factor
+  FROM range(1, 32) r(d) LEFT JOIN kept ON age >= d GROUP BY d)
+SELECT full_date, age, reported, CAST(reported AS DOUBLE) * CASE WHEN age >= 31 THEN 1 ELSE (
+    SELECT CASE WHEN count(factor) = count(*) THEN product(factor) END FROM factors WHERE d > days.age) END AS expected
+FROM (SELECT t AS full_date, CAST(age AS INTEGER) AS age, CAST(sum(confirmed) AS DECIMAL(28,4)) AS reported FROM kept GROUP BY t, age) days"""

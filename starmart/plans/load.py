@@ -326,7 +326,7 @@ def refresh_warehouse(wh: Warehouse, given: Star, feed: DataFrame) -> None:
         wh.adopt(given)
     load_feed(wh, feed)
     loaded = wh.batches("observation_fact").join(feed.select("source_file").distinct(), "source_file", "left_semi")
-    wrong = reconcile(clean_feed(feed), loaded).filter(~F.col("ok")).collect()  # a row per measure at most
+    wrong = reconcile(clean_feed(feed, notes=False), loaded).filter(~F.col("ok")).collect()  # a row per measure at most
     if wrong:
         raise ValueError(f"the loaded totals differ from the feed's: {wrong}")
 

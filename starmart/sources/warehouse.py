@@ -65,6 +65,9 @@ FACT_SUMS_SCHEMA = T.StructType([
     T.StructField("location_id", T.LongType()), T.StructField("date_id", T.LongType()),
     T.StructField("fact_rows", T.LongType()), *(T.StructField(m, S.SUM_TYPE) for m in S.MEASURES)])
 
+# Which merged star each location member came from.
+MEMBER_ORIGINS_SCHEMA = T.StructType([T.StructField("location_id", T.LongType()), T.StructField("star", T.StringType())])
+
 BATCH_SCHEMAS = {
     "location_dim": S.LOCATION_DIM_SCHEMA,
     "date_dim": S.DATE_DIM_SCHEMA,
@@ -72,12 +75,14 @@ BATCH_SCHEMAS = {
     "fact_sums": FACT_SUMS_SCHEMA,
     "file_ledger": FILE_LEDGER_SCHEMA,
     "quarantine": S.QUARANTINE_SCHEMA,
+    "member_origins": MEMBER_ORIGINS_SCHEMA,
 }
 
 # Stage that publishes each stored table.
 TABLE_STAGE = {
     "location_dim": DIMENSIONS,
     "date_dim": DIMENSIONS,
+    "member_origins": DIMENSIONS,
     "observation_fact": FACTS,
     "file_ledger": FACTS,
     "quarantine": FACTS,
