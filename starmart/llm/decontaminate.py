@@ -117,16 +117,17 @@ def find_windows(windows: Windows, postings: np.ndarray, starts: np.ndarray, slo
     hit = postings[np.repeat(low, counts) + nth] & 0xFFFFFFFF
     start = hit - windows.offset[window, 0]
     doc = np.searchsorted(starts, hit, side="right")
+    first = starts[doc - 1]  # no word of an earlier document may take a place
     places = hit[:, None]
     for k in range(1, windows.term.shape[1]):
         term = windows.term[window, k]
         due = start + windows.offset[window, k]
-        at = np.searchsorted(postings, (term << 32) + np.maximum(due - slop, 0))
+        at = np.searchsorted(postings, (term << 32) + np.maximum(due - slop, first))
         found = postings[np.minimum(at, len(postings) - 1)] if len(postings) else due
         place = np.where(term < 0, hit, found & 0xFFFFFFFF)
         keep = (term < 0) | ((at < len(postings)) & (found >> 32 == term) & (place <= due + slop)
                              & (np.searchsorted(starts, place, side="right") == doc))
-        window, hit, start, doc = window[keep], hit[keep], start[keep], doc[keep]
+        window, hit, start, doc, first = window[keep], hit[keep], start[keep], doc[keep], first[keep]
         places = np.c_[places[keep], place[keep]]
     return np.repeat(window, places.shape[1]), places.ravel()
 

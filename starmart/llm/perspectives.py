@@ -8,7 +8,7 @@ Only column expressions are used, so Spark plans and compiles all of it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -30,7 +30,9 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     ``shared_speakers`` stay system messages and get no perspective of their
     own. A conversation's turn numbers are cut into parts of ``part_turns``, so
     that the longest one is many texts and not one huge row; a speaker gets a
-    text for each part, with an empty mask where they are silent.
+    text for each part, with an empty mask where they are silent. Each part after
+    the first begins with the last shared message before it, so that the
+    instructions in force are always there; ``messages`` counts it too.
 
     A row that repeats another one in all four columns is the same message and
     counts once. A null text is an empty message, a null speaker is called
@@ -47,7 +49,17 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     speakers = (said.where(~shared).groupBy("conversation", "speaker").agg(F.lit(1).alias("_"))
                 .select(F.col("conversation").alias("_of"), F.col("speaker").alias("perspective")))
     message = F.struct("turn", "speaker", "content", shared.alias("shared"))
+    # The shared message in force at the start of each part, from one small row a part.
+    before = Window.partitionBy("conversation").orderBy(F.col("part").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    in_turn = F.struct(F.col("turn").isNull(), "turn", "speaker", "content")
+    in_force = (said.groupBy("conversation", "part").agg(F.max_by(F.when(shared, message), F.when(shared, in_turn)).alias("_last"))
+                .select(F.col("conversation").alias("_conversation"), F.col("part").alias("_part"),
+                        F.last("_last", ignorenulls=True).over(before).alias("_in_force")).where("_in_force IS NOT NULL"))
     parts = said.groupBy("conversation", "part").agg(F.array_sort(F.collect_list(message)).alias("said"))
+    parts = (parts.join(in_force, parts["conversation"].eqNullSafe(in_force["_conversation"])
+                        & parts["part"].eqNullSafe(in_force["_part"]), "left")
+             .select("conversation", "part", F.when(F.col("_in_force").isNull(), F.col("said")).otherwise(
+                 F.concat(F.array("_in_force"), "said")).alias("said")))
     rotated = parts.join(speakers, parts["conversation"].eqNullSafe(speakers["_of"]))
 
     def render(m: Column) -> Column:

@@ -41,19 +41,20 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
 
     The Feistel network permutes the next power of four; a result beyond
     ``size`` goes through it again until it falls inside, which keeps the whole
-    one to one.
+    one to one. Numbers are whole Python ones, since ids that are far apart make
+    ranges beyond 64 bits; only their halves are not.
     """
     half = max(1, ((size - 1).bit_length() + 1) // 2)
-    mask, shift = np.uint64((1 << half) - 1), np.uint64(half)
-    out = numbers.astype(np.uint64)
+    mask = (1 << half) - 1
+    out = numbers.astype(object)
     walking = np.arange(len(out))
     while len(walking):
-        left, right = out[walking] >> shift, out[walking] & mask
+        left, right = (out[walking] >> half).astype(np.uint64), (out[walking] & mask).astype(np.uint64)
         for turn in range(ROUNDS):
-            left, right = right, left ^ (_mix(right, (key * ROUNDS + turn) % (1 << 63)) & mask)
-        out[walking] = (left << shift) | right
-        walking = walking[out[walking] >= size]
-    return out.astype(np.int64)
+            left, right = right, left ^ (_mix(right, (key * ROUNDS + turn) % (1 << 63)) & np.uint64(mask))
+        out[walking] = (left.astype(object) << half) | right.astype(object)
+        walking = walking[(out[walking] >= size).astype(bool)]
+    return out
 
 
 def write_in_training_order(spark: SparkSession, docs: DataFrame, tokenizer_path: str, key: int, folder: str,
@@ -67,7 +68,7 @@ def write_in_training_order(spark: SparkSession, docs: DataFrame, tokenizer_path
     little-endian numbers of ``id_bytes`` bytes from byte id_bytes * length *
     position on, filled up with ``end_id``. An id too large for them stops the job.
     ``ids_crc32`` covers the ids as 32-bit numbers. A document is its ids and ``end_id``; a null text is that end
-    alone. Ids are integers; a null id counts as one after the largest. Rows
+    alone. Ids are any 64-bit integers; a null id counts as one after the largest. Rows
     that repeat an id are all kept, next to each other.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -78,6 +79,7 @@ def write_in_training_order(spark: SparkSession, docs: DataFrame, tokenizer_path
     size = (high - low + 1) * pieces
     shards = 1 + (total or 0) // SHARD_BYTES
     per_shard = -(-size // shards)
+    place_bytes = (size.bit_length() + 7) // 8
     kind = f"<u{id_bytes}"
     filling = np.full(length, end_id, kind).tobytes()
 
@@ -94,9 +96,9 @@ def write_in_training_order(spark: SparkSession, docs: DataFrame, tokenizer_path
                     rows.append((doc, piece, ((high if doc is None else doc) - low) * pieces + piece,
                                  press.compress(ids[at:at + length].tobytes())))
             doc, piece, number, ids = zip(*rows) if rows else [()] * 4
-            place = permute(np.array(number, dtype=np.int64), size, key)
+            place = permute(np.array(number, dtype=object), size, key)
             yield pa.RecordBatch.from_arrays(
-                [pa.array((place // per_shard).astype(np.int32)), pa.array(place), pa.array(doc, pa.int64()),
+                [pa.array((place // per_shard).astype(np.int32)), pa.array([p.to_bytes(place_bytes, "big") for p in place], pa.binary()), pa.array(doc, pa.int64()),
                  pa.array(piece, pa.int32()), pa.array(ids, pa.binary())], names=["shard", "place", "id", "piece", "ids"])
 
     def write(batches):
@@ -127,7 +129,7 @@ def write_in_training_order(spark: SparkSession, docs: DataFrame, tokenizer_path
 
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(base, recursive=True)
-    ordered = (source.mapInArrow(cut, "shard int, place long, id long, piece int, ids binary")
+    ordered = (source.mapInArrow(cut, "shard int, place binary, id long, piece int, ids binary")
                .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "place", "piece", "ids"))
     written = stored(spark, ordered.mapInArrow(
         write, "id long, piece int, n_tokens int, ids_crc32 long, shard int, path string, position long"), "training-order")

@@ -50,6 +50,19 @@ def test_proximity_allows_words_between(spark):
     assert hit(0) == {1} and hit(1) == {1, 2}
 
 
+def test_proximity_ignores_the_document_before(spark):
+    texts = ["x one two", "two one four three", "three four", "one extra two three four"]
+    bench = spark.createDataFrame([(7, "one two three four")], "item_id long, text string")
+
+    def hits(rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        return {r["doc_id"]: sorted(r["hits"]) for r in find_contamination(spark, docs, bench, slop=2).collect()}
+
+    rows = list(enumerate(texts))
+    together = hits(rows)
+    assert together == {k: v for row in rows for k, v in hits([row]).items()} and together[1] and together[3] and not together[0]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     bench = spark.createDataFrame([(7, "a")], "item_id long, text string")

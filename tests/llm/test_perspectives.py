@@ -36,3 +36,16 @@ def test_markers_nulls_and_parts(spark):
     assert got[1, "a", 0]["text"].count("<|im_end|>") == 2
     assert got[1, "unknown", 1]["mask"] == [] and "name=a" in got[1, "unknown", 1]["text"]
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_later_parts_keep_the_instructions_in_force(spark):
+    rows = [(1, 0, "system", "be kind", ""), (1, 1, "ana", "hi", ""), (1, 300, "ana", "more", ""), (1, 301, "system", "be brief", ""),
+            (1, 900, "ben", "bye", ""), (1, None, "ben", "late", ""), (2, 300, "ana", "no instructions", "")]
+    got = {(r["conv_id"], r["perspective"], r["part"]): r for r in rotate_perspectives(spark.createDataFrame(rows, SCHEMA)).collect()}
+    want = {0: [(0, "system", "be kind"), (1, "ana", "hi")], 1: [(0, "system", "be kind"), (300, "ana", "more"), (301, "system", "be brief")],
+            3: [(0, "system", "be brief"), (900, "ben", "bye")], None: [(0, "system", "be brief"), (0, "ben", "late")]}
+    for part, messages in want.items():
+        for own in ("ana", "ben"):
+            r = got[1, own, part]
+            assert (r["text"], [tuple(m) for m in r["mask"]], r["messages"]) == (*plain(messages, own), len(messages))
+    assert "system" not in got[2, "ana", 1]["text"]

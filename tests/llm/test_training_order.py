@@ -42,3 +42,15 @@ def test_shards_hold_every_sequence_in_slot_order(spark, sentence, monkeypatch,
     last = got[-1]
     assert len(list(read_sequences(last["path"], 64, last["position"]))) == 1
     assert write_in_training_order(spark, docs.limit(0), vocabulary, 1, f"file://{tmp_path}/none").collect() == []
+
+
+def test_order_is_a_plain_sort_by_permuted_number_for_any_ids(spark, tmp_path):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids = [-2**63, 2**63 - 1, 0, 5, -7, 2**40]
+    docs = spark.createDataFrame([(i, "word " * (3 + n)) for n, i in enumerate(ids)], "doc_id long, text string")
+    got = write_in_training_order(spark, docs, vocabulary, 3, f"file://{tmp_path}/wide", length=4).orderBy("slot").collect()
+    pieces = 5 * 8 // 4 + 1  # no token is shorter than a byte, and the longest text has 40
+    size = (2**64 + 1) * pieces
+    number = [(r["doc_id"] + 2**63) * pieces + r["piece"] for r in got]
+    assert list(permute(np.array(number, dtype=object), size, 3)) == sorted(permute(np.array(number, dtype=object), size, 3))
+    assert len(set(number)) == len(got) > len(ids)
