@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart import schema as S
 from starmart.operators import approx, clean as C, dimensions as D, forecast as FC
 from starmart.operators.star import Star, read_star
-from starmart.plans import corrections as K, export as X, feed_reports as FR, integrity as I, load as L, reports as R
+from starmart.plans import corrections as K, export as X, feed_reports as FR, integrity as I, load as L, reports as R, tracing as T
 from starmart.session import lasting_folder, run_folder
 from starmart.sources.staging import read_staged_feed, write_staged_feed
 from starmart.sources.warehouse import Warehouse, publish_star
@@ -484,6 +484,13 @@ def refresh_dashboard(spark, folder):
     return X.save_dashboard(Warehouse(spark, root).star(), store)
 
 
+def trace_country_facts(spark, folder, country: str = DEFAULT_COUNTRY):
+    """Every fact of one country with the file and line that brought it, from the lasting warehouse of these tables."""
+    wh = Warehouse(spark, lasting_folder(spark, "warehouse", folder))
+    L.refresh_warehouse(wh, star(spark, folder), feed_rows(spark, folder))
+    return T.country_facts(wh, country)
+
+
 # Stored copies and exports.
 def warehouse_roundtrip(spark, folder):
     """The star stored as committed Parquet tables and read back; the facts as read."""

@@ -53,6 +53,11 @@ def rejected_files(feed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("bad_measure_rows")))
 
 
+def file_outcomes(feed: DataFrame) -> DataFrame:
+    """One row per source_file of the feed, with its number of lines that hold a non-numeric measure text."""
+    return feed.groupBy("source_file").agg(F.count(F.when(any_bad_measure(), 1)).alias("bad_measure_rows"))
+
+
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """One row per (source_file, line_number): copies of a line are identical in every column."""
     return feed.distinct()

@@ -36,6 +36,7 @@ from starmart.operators.clean import (
     CLEAN_FEED_SQL,
     REJECTED_FILES_SQL,
     clean_feed,
+    file_outcomes,
     quarantine_feed_rows,
     rejected_files,
 )
@@ -78,25 +79,22 @@ def load_feed(wh: Warehouse, feed: DataFrame, label: str | None = None,
               load_id: str | None = None) -> LoadResult | None:
     """Load the pending files of ``feed`` into the warehouse; None when nothing is pending."""
     pending = pending_feed(wh, feed)
-    if pending.isEmpty():
-        return None
-    load_id = load_id or new_run_id()
-    # The rejected files are a few rows; found once, they serve the clean feed,
-    # the quarantine and the ledger.
-    bad_files = rejected_files(pending).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per file; found once, they serve the clean feed, the quarantine and the ledger.
+    files = file_outcomes(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _load_pending(wh, pending, bad_files, label, load_id)
+        return None if files.isEmpty() else _load_pending(wh, pending, files, label, load_id or new_run_id())
     finally:
-        bad_files.unpersist()
+        files.unpersist()
 
 
-def _load_pending(wh: Warehouse, pending: DataFrame, bad_files: DataFrame, label: str | None,
+def _load_pending(wh: Warehouse, pending: DataFrame, files: DataFrame, label: str | None,
                   load_id: str) -> LoadResult:
     spark = wh.spark
+    bad_files = files.filter("bad_measure_rows > 0")
     staged_path = wh.path("staged", load_id)
     write_staged_feed(clean_feed(pending, bad_files), staged_path)
     wh.write("quarantine", quarantine_feed_rows(pending, bad_files), load_id)
-    # The staged copy is read once and kept for the three passes below; a lost
+    # The staged copy is read once and kept for the passes below; a lost
     # partition is recomputed from the staged files, never from the raw feed.
     staged = read_staged_feed(spark, staged_path).drop("feed_note").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -105,21 +103,19 @@ def _load_pending(wh: Warehouse, pending: DataFrame, bad_files: DataFrame, label
         wh.commit(load_id, DIMENSIONS, label=label)
 
         keyed = lookup_keys(staged, wh.table("location_dim"), wh.table("date_dim"))
-        wh.write("observation_fact",
-                 keyed.select("location_id", "date_id", *S.FACT_MEASURES, "source_file", "line_number"),
-                 load_id)
+        valid = wh.write_counted(
+            "observation_fact",
+            keyed.select("location_id", "date_id", *S.FACT_MEASURES, "source_file", "line_number"), load_id)
+        per_file = staged.groupBy("source_file").agg(F.count(F.lit(1)).alias("facts_appended"))
+        ledger = files.join(per_file, "source_file", "left").select(
+            "source_file",
+            F.when(F.col("bad_measure_rows") > 0, F.lit(REJECTED)).otherwise(F.lit(LOADED)).alias("status"),
+            F.coalesce(F.col("facts_appended"), F.lit(0)).cast("long").alias("facts_appended"))
+        wh.write("file_ledger", ledger, load_id)
     finally:
         staged.unpersist()
-    per_file = wh.batch("observation_fact", load_id).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("facts_appended"))
-    bad = bad_files.select("source_file", F.lit(True).alias("_rejected"))
-    ledger = (pending.select("source_file").distinct()
-              .join(per_file, "source_file", "left").join(bad, "source_file", "left")
-              .select("source_file",
-                      F.when(F.col("_rejected"), F.lit(REJECTED)).otherwise(F.lit(LOADED)).alias("status"),
-                      F.coalesce(F.col("facts_appended"), F.lit(0)).cast("long").alias("facts_appended")))
-    wh.write("file_ledger", ledger, load_id)
-    valid = wh.sum_up(load_id).get(load_id, 0)
+    if wh.base is None:
+        wh.sum_up(load_id)
     wh.commit_many([(load_id, FACTS, valid, label), *wh.sums_marker([load_id])])
     return LoadResult(load_id, valid)
 

@@ -29,7 +29,7 @@ import datetime as _dt
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,6 +192,12 @@ class Warehouse:
     def write(self, name: str, df: DataFrame, load_id: str) -> None:
         df.write.mode("errorifexists").parquet(self.path(name, load_id))
 
+    def write_counted(self, name: str, df: DataFrame, load_id: str) -> int:
+        """Write a batch and return its rows, which the writing tasks count; a task that ran twice counts once."""
+        written = Observation()
+        self.write(name, df.observe(written, F.count(F.lit(1)).alias("rows")), load_id)
+        return written.get["rows"]
+
     def commit(self, load_id: str, stage: str, rows: int | None = None, label: str | None = None) -> None:
         self.commit_many([(load_id, stage, rows, label)])
 
@@ -205,13 +211,19 @@ class Warehouse:
         self._committed = None
 
     def write_months(self, facts: DataFrame, date_dim: DataFrame, load_id: str) -> None:
-        """Write facts as one batch per month, named ``<load_id>-<month>``; those without a date member form one too."""
+        """Write facts as one batch per month, named ``<load_id>-<month>``; those without a date member form one too.
+
+        Each file holds a range of places, so a reader that asks for few places
+        skips the other files by their statistics. The later sort keys spread a
+        place that holds much of a month over several files.
+        """
+        places = ["load_id", "location_id", "date_id", "source_file", "line_number"]
         months = date_dim.select("date_id", F.date_format("full_date", "yyyy-MM").alias("_month"))
         batch = F.concat(F.lit(f"{load_id}-"), F.coalesce("_month", F.lit("undated")))
         for name in set(FACT_BATCH_SCHEMA.fieldNames()).difference(facts.columns):
             facts = facts.withColumn(name, F.lit(None).cast(FACT_BATCH_SCHEMA[name].dataType))
         (facts.join(months, "date_id", "left").select(*FACT_BATCH_SCHEMA.fieldNames(), batch.alias("load_id"))
-         .sortWithinPartitions("load_id", "location_id")
+         .repartitionByRange(*places).sortWithinPartitions(*places)
          .write.mode("append").partitionBy("load_id").parquet(self.path("observation_fact")))
 
     def sum_up(self, load_id: str) -> dict[str, int]:
