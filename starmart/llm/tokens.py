@@ -42,15 +42,15 @@ def encoding(path: str) -> tiktoken.Encoding:
     return _LOADED[path]
 
 
-def text_ids(path: str, text: str) -> list[int]:
+def text_ids(path: str, text: str) -> np.ndarray:
     """The ids of ``text``. ``tokenizers`` gives the same ones, more slowly, and takes any white space."""
     if not LONG_SPACE.search(text):
-        return encoding(path).encode(text, allowed_special="all")
+        return encoding(path).encode_to_numpy(text, allowed_special="all")
     if path not in _SLOWER:
         _SLOWER[path] = Tokenizer.from_file(path)
-    return _SLOWER[path].encode(text, add_special_tokens=False).ids
+    return np.array(_SLOWER[path].encode(text, add_special_tokens=False).ids)
 
 
 def token_ids(path: str, text: str | None, end_id: int) -> np.ndarray:
     """The ids of ``text`` (null: none) followed by ``end_id``, as little-endian unsigned 32-bit integers."""
-    return np.array([*(text_ids(path, text) if text else []), end_id], dtype="<u4")
+    return np.append(text_ids(path, text) if text else [], end_id).astype("<u4")
