@@ -5,6 +5,7 @@ import pytest
 from starmart import schema as S
 from starmart.operators.clean import clean_feed
 from starmart.operators.dimensions import date_candidates
+from starmart.sources.staging import read_staged_feed, write_staged_feed
 
 
 @pytest.fixture
@@ -31,3 +32,10 @@ def test_rejected_files_leave_without_a_shuffle_of_the_feed(spark, no_guessed_br
     clean = clean_feed(feed(spark), notes=False)
     assert "SortMergeJoin" not in plan(date_candidates(clean).distinct())
     assert clean.count() == 8
+
+
+def test_staged_feed_is_compressed_and_reads_back(spark, tmp_path):
+    clean = clean_feed(feed(spark))
+    write_staged_feed(clean, f"{tmp_path}/staged")
+    assert list(tmp_path.glob("staged/*.csv.gz")) and not list(tmp_path.glob("staged/*.csv"))
+    assert sorted(read_staged_feed(spark, f"{tmp_path}/staged").collect()) == sorted(clean.collect())
