@@ -6,6 +6,7 @@ from starmart import schema as S
 from starmart.operators.clean import clean_feed
 from starmart.operators.dimensions import date_candidates
 from starmart.sources.staging import read_staged_feed, write_staged_feed
+from starmart.streaming.feed_stream import read_feed_stream, run_to_end
 
 
 @pytest.fixture
@@ -39,3 +40,11 @@ def test_staged_feed_is_compressed_and_reads_back(spark, tmp_path):
     write_staged_feed(clean, f"{tmp_path}/staged")
     assert list(tmp_path.glob("staged/*.csv.gz")) and not list(tmp_path.glob("staged/*.csv"))
     assert sorted(read_staged_feed(spark, f"{tmp_path}/staged").collect()) == sorted(clean.collect())
+
+
+def test_stream_takes_a_backlog_of_small_files_in_one_batch(spark, tmp_path):
+    for n in range(12):
+        feed(spark, files=1, lines=1).coalesce(1).write.parquet(f"{tmp_path}/landing/{n}")
+    sizes = []
+    run_to_end(read_feed_stream(spark, f"{tmp_path}/landing"), lambda batch, _: sizes.append(batch.count()), f"{tmp_path}/checkpoint")
+    assert sizes == [24]
