@@ -5,7 +5,9 @@ import pytest
 from starmart import schema as S
 from starmart.operators.clean import clean_feed
 from starmart.operators.dimensions import date_candidates
+from starmart.plans.load import load_in_waves
 from starmart.sources.staging import read_staged_feed, write_staged_feed
+from starmart.sources.warehouse import FACTS, Warehouse
 from starmart.streaming.feed_stream import read_feed_stream, run_to_end
 
 
@@ -42,6 +44,18 @@ def test_staged_feed_is_compressed_and_reads_back(spark, tmp_path):
     assert sorted(read_staged_feed(spark, f"{tmp_path}/staged").collect()) == sorted(clean.collect())
 
 
+def test_many_waves_load_in_few_passes_with_the_same_keys(spark, tmp_path):
+    rows = feed(spark, files=7)
+    stars = []
+    for name, runs in {"one": [{}], "stopped": [{"stop_after": 2}, {"lines_per_pass": 1}]}.items():
+        wh = Warehouse(spark, f"{tmp_path}/{name}")
+        assert sum(load_in_waves(wh, rows, files_per_wave=1, **run) for run in runs) == 7
+        assert len(wh.committed_ids(FACTS)) == (1 if name == "one" else 6)
+        stars.append([sorted(wh.table(t).collect()) for t in ("location_dim", "date_dim", "observation_fact")]
+                     + [sorted(wh.file_ledger().drop("load_id").collect())])
+    assert stars[0] == stars[1]
+
+
 def test_stream_takes_a_backlog_of_small_files_in_one_batch(spark, tmp_path):
     for n in range(12):
         feed(spark, files=1, lines=1).coalesce(1).write.parquet(f"{tmp_path}/landing/{n}")
