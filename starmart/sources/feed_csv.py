@@ -9,7 +9,8 @@ over many tasks) and:
 1. a line begins a record unless an odd number of quotes stands before it in its
    file. Each file split counts its own lines and quotes, for both cases of how
    it may begin; a table of one row per split then tells which case holds, and
-   the line numbers before it;
+   the line numbers before it. It is broadcast, like the headers, so the text
+   itself isn't shuffled;
 2. the lines of a record that spans several are brought together; all others
    stay where they were read;
 3. the record on line 1 of each file is its header, parsed into the list of
@@ -92,7 +93,7 @@ def numbered_records(spark: SparkSession, root: str) -> DataFrame:
     begins = begins.withColumn("_last", F.when(last >= 0, F.col("_before") + last + 1))
     begins = begins.select("_path", "_block", "_before", "_inside", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
 
-    placed = lines_in_splits(lines).join(begins, ["_path", "_block"])
+    placed = lines_in_splits(lines).join(F.broadcast(begins), ["_path", "_block"])
     start = F.when(F.col("_inside") == 0, F.col("_start0")).otherwise(F.col("_start1"))
     placed = placed.select(
         "_path", F.when(start >= 0, F.col("_before") + start + 1).otherwise(F.col("_carried")).alias("line_number"),
@@ -129,7 +130,7 @@ def read_feed_csv(spark: SparkSession, root: str, header_map: dict[str, str] | N
     headers = (lines.filter(F.col("line_number") == 1)
                .select("_path", fields.alias("_names")))
     data = lines.filter(F.col("line_number") > 1).select("_path", "line_number", fields.alias("_values"))
-    joined = data.join(headers, "_path")
+    joined = data.join(F.broadcast(headers), "_path")
 
     def column(name: str):
         pos = F.array_position(F.col("_names"), name)

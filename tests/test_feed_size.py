@@ -6,6 +6,7 @@ from starmart import schema as S
 from starmart.operators.clean import clean_feed
 from starmart.operators.dimensions import date_candidates
 from starmart.plans.load import load_in_waves
+from starmart.sources.feed_csv import read_feed_csv
 from starmart.sources.staging import read_staged_feed, write_staged_feed
 from starmart.sources.warehouse import FACTS, Warehouse
 from starmart.streaming.feed_stream import read_feed_stream, run_to_end
@@ -62,3 +63,12 @@ def test_stream_takes_a_backlog_of_small_files_in_one_batch(spark, tmp_path):
     sizes = []
     run_to_end(read_feed_stream(spark, f"{tmp_path}/landing"), lambda batch, _: sizes.append(batch.count()), f"{tmp_path}/checkpoint")
     assert sizes == [24]
+
+
+def test_csv_lines_are_placed_without_a_shuffle_of_the_text(spark, tmp_path, no_guessed_broadcast):
+    (tmp_path / "a.csv").write_text("Confirmed,Note\n1,one\n2,two\n")
+    (tmp_path / "b.csv").write_text("Note,Confirmed\nthree,3\n")
+    rows = read_feed_csv(spark, str(tmp_path))
+    assert "SortMergeJoin" not in plan(rows)
+    assert sorted(tuple(r) for r in rows.select("source_file", "confirmed", "feed_note").collect()) == [
+        ("a.csv", "1", "one"), ("a.csv", "2", "two"), ("b.csv", "3", "three")]
