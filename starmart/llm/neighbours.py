@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starmart.llm.common import stored
 
 BLOCK_ROWS = 20_000  # vectors, or queries, that one task ranks together
+BLOCK_QUERIES = 200  # sampled vectors compared with the whole sample at once; bounds the memory that training takes
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,8 @@ def _layer(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def _neighbours(vectors: np.ndarray, k: int) -> np.ndarray:
     """The k others with the largest inner product, for every vector, in blocks."""
     out = []
-    for at in range(0, len(vectors), 1000):
-        near = vectors[at:at + 1000] @ vectors.T
+    for at in range(0, len(vectors), BLOCK_QUERIES):
+        near = vectors[at:at + BLOCK_QUERIES] @ vectors.T
         near[np.arange(len(near)), at + np.arange(len(near))] = -np.inf
         out.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
     return np.concatenate(out)
