@@ -3,6 +3,7 @@
 import pytest
 
 from starmart import schema as S
+from starmart.operators import clean as cleaning
 from starmart.operators.clean import clean_feed
 from starmart.operators.dimensions import date_candidates
 from starmart.plans.load import load_in_waves
@@ -38,6 +39,15 @@ def test_rejected_files_leave_without_a_shuffle_of_the_feed(spark, no_guessed_br
     assert clean.count() == 8
 
 
+def test_only_files_with_copies_are_shuffled_to_remove_them(spark, monkeypatch):
+    lines = feed(spark, files=4).distinct()
+    again = lines.filter("source_file = 'p/f2.csv' AND line_number = 3")
+    shuffled, distinct = [], cleaning.distinct_lines
+    monkeypatch.setattr(cleaning, "distinct_lines", lambda df: shuffled.append(df) or distinct(df))
+    assert sorted(clean_feed(lines.unionByName(again)).collect()) == sorted(clean_feed(lines).collect())
+    assert [{r["source_file"] for r in df.collect()} for df in shuffled] == [{"p/f2.csv"}, set()]
+
+
 def test_staged_feed_is_compressed_and_reads_back(spark, tmp_path):
     clean = clean_feed(feed(spark))
     write_staged_feed(clean, f"{tmp_path}/staged")
