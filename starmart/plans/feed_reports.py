@@ -87,10 +87,12 @@ def repeated_feed_lines(feed: DataFrame) -> DataFrame:
     """Groups of lines in one file with identical content under different line numbers.
 
     Content is compared exactly with null equal to null. Copies of one line
-    (a redelivered file) share a line number and so do not count twice.
+    (a redelivered file) share a line number and so do not count twice. Lines
+    are dealt out by content first: one shuffle then serves both the distinct
+    line numbers and the groups.
     """
     content = ["source_file", *S.FEED_TEXT_COLUMNS]
-    return (feed.groupBy(*content)
+    return (feed.repartition(*content).groupBy(*content)
             .agg(F.min("line_number").alias("first_line_number"),
                  F.count_distinct("line_number").cast("long").alias("copies"))
             .filter(F.col("copies") > 1)

@@ -6,6 +6,7 @@ from starmart import schema as S
 from starmart.operators import clean as cleaning
 from starmart.operators.clean import clean_feed
 from starmart.operators.dimensions import date_candidates
+from starmart.plans.feed_reports import repeated_feed_lines
 from starmart.plans.load import load_in_waves
 from starmart.sources.feed_csv import read_feed_csv
 from starmart.sources.staging import read_staged_feed, write_staged_feed
@@ -48,6 +49,14 @@ def test_only_files_with_copies_are_shuffled_to_remove_them(spark, monkeypatch):
     assert [{r["source_file"] for r in df.collect()} for df in shuffled] == [{"p/f2.csv"}, set()]
 
 
+def test_repeated_lines_are_found_with_one_shuffle(spark):
+    rows = feed(spark, files=1, lines=3)
+    moved = rows.withColumn("line_number", rows["line_number"] + 10)
+    found = repeated_feed_lines(rows.unionByName(moved))
+    assert plan(found).count("Exchange") == 1
+    assert sorted(tuple(r) for r in found.collect()) == [("p/f0.csv", n, 2) for n in (1, 2, 3)]
+
+
 def test_staged_feed_is_compressed_and_reads_back(spark, tmp_path):
     clean = clean_feed(feed(spark))
     write_staged_feed(clean, f"{tmp_path}/staged")
