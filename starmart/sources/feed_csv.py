@@ -7,12 +7,12 @@ Instead the files are read as text lines (splittable, so a large file spreads
 over many tasks) and:
 
 1. a line begins a record unless an odd number of quotes stands before it in its
-   file. Each file split counts its own lines and quotes, for both cases of how
-   it may begin; a table of one row per split then tells which case holds, and
+   file. Each file split tells how many lines and quotes it has, for both cases of
+   how it may begin; a table of one row per split then tells which case holds, and
    the line numbers before it. It is broadcast, like the headers, so the text
    itself isn't shuffled;
-2. the lines of a record that spans several are brought together; all others
-   stay where they were read;
+2. the lines of a record that spans several are joined where they are read. Only
+   the pieces of a record that reaches over the end of a split are brought together;
 3. the record on line 1 of each file is its header, parsed into the list of
    column names;
 4. every other record is parsed with ``from_csv`` (quotes doubled) and each
@@ -35,46 +35,101 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart import schema as S
+from starmart.session import ensure_checkpoint_dir
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def lines_in_splits(lines: DataFrame) -> DataFrame:
-    """Add each line's place in its file split and what the quotes before it there tell.
+def _splits(batch: pa.RecordBatch) -> list[tuple[int, int]]:
+    """The ranges of a batch's rows that come from one file split each."""
+    paths, blocks = batch.column("_path"), batch.column("_block")
+    new = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(blocks[1:], blocks[:-1]))
+    edges = [0, *(np.flatnonzero(new.to_numpy(zero_copy_only=False)) + 1).tolist(), len(batch)]
+    return [(a, b) for a, b in pairwise(edges) if a < b]
 
-    ``_open`` is 1 after an odd number of quotes in the split. ``_start0`` and
-    ``_start1`` are the place where the line's record begins if the split
-    itself begins outside or inside quotes; -1 if that is in an earlier split.
-    Lines keep the order in which they are read, so nothing is sorted or moved.
+
+def _quoted_before(odd: np.ndarray, inside: int) -> np.ndarray:
+    """Whether each line begins inside quotes (1) or not, and at last whether the line after them does."""
+    return np.r_[inside, (inside + np.cumsum(odd)) % 2]
+
+
+def split_ends(lines: DataFrame) -> DataFrame:
+    """One row per file split: its lines, its odd ones, and where its last record begins.
+
+    ``_last0`` and ``_last1`` are that place if the split itself begins outside or
+    inside quotes; -1 if no record begins in it. A split is read by one task, in order.
+    """
+    def summarise(batches):
+        split, row = None, None
+        for batch in batches:
+            odd = batch.column("_odd").to_numpy()
+            for a, b in _splits(batch):
+                if (here := (batch.column("_path")[a].as_py(), batch.column("_block")[a].as_py())) != split:
+                    if split:
+                        yield pa.RecordBatch.from_pylist([row])
+                    split, row = here, {"_path": here[0], "_block": here[1], "_n": 0, "_quotes": 0, "_last0": -1, "_last1": -1}
+                before = _quoted_before(odd[a:b], row["_quotes"] % 2)[:-1]
+                for case in (0, 1):
+                    begun = np.flatnonzero(before == case)
+                    if len(begun):
+                        row[f"_last{case}"] = row["_n"] + int(begun[-1])
+                row["_n"] += b - a
+                row["_quotes"] += int(odd[a:b].sum())
+        if split:
+            yield pa.RecordBatch.from_pylist([row])
+
+    return lines.select("_path", "_block", "_odd").mapInArrow(
+        summarise, "_path string, _block long, _n long, _quotes long, _last0 long, _last1 long")
+
+
+def records_in_splits(lines: DataFrame) -> DataFrame:
+    """The records of lines that know how their split begins, each with the numbers of its first line.
+
+    Those that reach over an end of the split are given in pieces, which aren't
+    ``_whole``; ``line_number`` is where the record begins and ``_line`` where the piece does.
     """
-    names = lines.columns
+    schema = pa.schema([("_path", pa.string()), ("line_number", pa.int64()), ("_line", pa.int64()),
+                        ("value", pa.string()), ("_whole", pa.bool_())])
+
+    def join(batches):
+        split, at, inside, piece, texts = None, 0, 0, None, []
+
+        def ended(whole):
+            return pa.RecordBatch.from_pylist([{**piece, "value": "\n".join(texts), "_whole": whole and piece["_whole"]}], schema)
 
-    def number(batches):
-        split, at, opened, starts = None, 0, 0, [-1, -1]
         for batch in batches:
-            paths, blocks = batch.column(names.index("_path")), batch.column(names.index("_block"))
-            odd = batch.column(names.index("_odd")).to_numpy()
-            new = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(blocks[1:], blocks[:-1]))
-            edges = [0, *(np.flatnonzero(new.to_numpy(zero_copy_only=False)) + 1).tolist(), len(batch)]
-            columns = [[], [], [], []]
-            for a, b in pairwise(edges):
-                if a == b:
-                    continue
-                if (here := (paths[a].as_py(), blocks[a].as_py())) != split:
-                    split, at, opened, starts = here, 0, 0, [-1, -1]
-                after = (opened + np.cumsum(odd[a:b])) % 2
-                before = np.r_[opened, after[:-1]]
-                place = np.arange(at, at + b - a)
-                begun = [np.maximum.accumulate(np.where(before == case, place, starts[case])) for case in (0, 1)]
-                for column, values in zip(columns, (place, before, *begun)):
-                    column.append(values)
-                at, opened, starts = at + b - a, int(after[-1]), [int(x[-1]) for x in begun]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *(pa.array(np.concatenate([np.zeros(0, np.int64), *c]).astype(np.int64)) for c in columns)],
-                names=[*names, "_at", "_open", "_start0", "_start1"])
-
-    added = "".join(f", {c} long" for c in ("_at", "_open", "_start0", "_start1"))
-    return lines.mapInArrow(number, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema) + added)
+            path, odd, value = batch.column("_path"), batch.column("_odd").to_numpy(), batch.column("value")
+            for a, b in _splits(batch):
+                if (here := (path[a].as_py(), batch.column("_block")[a].as_py())) != split:
+                    if texts:
+                        yield ended(not inside)
+                    split, at, inside = here, batch.column("_before")[a].as_py() + 1, batch.column("_inside")[a].as_py()
+                    piece, texts = {"_path": here[0], "line_number": batch.column("_carried")[a].as_py(), "_line": at, "_whole": False}, []
+                quoted = _quoted_before(odd[a:b], inside)
+                begun = np.flatnonzero(quoted[:-1] == 0)
+                inside, first = int(quoted[-1]), int(begun[0]) if len(begun) else b - a
+                texts.extend(value[a:a + first].to_pylist())
+                if len(begun):
+                    if texts:
+                        yield ended(True)
+                    texts = []
+                    if inside:  # the last record goes on
+                        last, begun = int(begun[-1]), begun[:-1]
+                        texts = value[a + last:b].to_pylist()
+                        piece = {"_path": here[0], "line_number": at + last, "_line": at + last, "_whole": True}
+                    else:
+                        last = b - a
+                    if len(begun):
+                        lists = pa.ListArray.from_arrays(pa.array(np.r_[begun, last] + a, pa.int32()), value)
+                        numbers = pa.array(begun + at, pa.int64())
+                        yield pa.RecordBatch.from_arrays(
+                            [path.take(pa.array(begun + a)), numbers, numbers, pc.binary_join(lists, "\n"),
+                             pa.array(np.ones(len(begun), bool))], schema=schema)
+                at += b - a
+        if texts:
+            yield ended(not inside)
+
+    return lines.mapInArrow(join, "_path string, line_number long, _line long, value string, _whole boolean")
 
 
 def numbered_records(spark: SparkSession, root: str) -> DataFrame:
@@ -84,26 +139,24 @@ def numbered_records(spark: SparkSession, root: str) -> DataFrame:
     lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
              .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
                      (quotes % 2).cast("long").alias("_odd"), "value"))
-    splits = lines_in_splits(lines.drop("value")).groupBy("_path", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_odd").alias("_quotes"), F.max("_start0").alias("_last0"), F.max("_start1").alias("_last1"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    begins = splits.select("_path", "_block", "_last0", "_last1", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-                           (F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)) % 2).alias("_inside"))
+    begins = split_ends(lines).select(
+        "_path", "_block", "_quotes", "_last0", "_last1", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        (F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)) % 2).alias("_inside"))
     last = F.when(F.col("_inside") == 0, F.col("_last0")).otherwise(F.col("_last1"))
     begins = begins.withColumn("_last", F.when(last >= 0, F.col("_before") + last + 1))
-    begins = begins.select("_path", "_block", "_before", "_inside", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
-
-    placed = lines_in_splits(lines).join(F.broadcast(begins), ["_path", "_block"])
-    start = F.when(F.col("_inside") == 0, F.col("_start0")).otherwise(F.col("_start1"))
-    placed = placed.select(
-        "_path", F.when(start >= 0, F.col("_before") + start + 1).otherwise(F.col("_carried")).alias("line_number"),
-        (F.col("_before") + F.col("_at") + 1).alias("_line"), "value",
-        ((F.col("_open") == F.col("_inside")) & (F.col("_odd") == 0)).alias("_whole"))
+    begins = begins.select("_path", "_block", "_before", "_inside", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"),
+                           ((F.col("_inside") == 1) | ((F.col("_inside") + F.col("_quotes")) % 2 == 1)).alias("_torn"))
+
+    def records(splits: DataFrame) -> DataFrame:
+        return records_in_splits(lines.join(F.broadcast(splits.drop("_torn")), ["_path", "_block"]))
+
+    # Only splits that begin or end inside a record are read again, for its pieces.
     in_order = F.array_sort(F.collect_list(F.struct("_line", "value")))
-    spanning = (placed.where(~F.col("_whole")).groupBy("_path", "line_number")
-                .agg(F.array_join(F.transform(in_order, lambda x: x["value"]), "\n").alias("value")))
-    records = placed.where("_whole").select("_path", "line_number", "value").unionByName(spanning)
-    return records.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    torn = (records(begins.where("_torn")).where("NOT _whole").groupBy("_path", "line_number")
+            .agg(F.array_join(F.transform(in_order, lambda x: x["value"]), "\n").alias("value")))
+    whole = records(begins).where("_whole").select("_path", "line_number", "value")
+    return whole.unionByName(torn).withColumn("value", F.regexp_replace("value", r"\r\z", ""))
 
 
 def relative_name(path_col, root: str):
@@ -122,25 +175,28 @@ def read_feed_csv(spark: SparkSession, root: str, header_map: dict[str, str] | N
     """
     header_map = header_map or S.FEED_HEADER
     lines = numbered_records(spark, root)
+    # One row per file, kept for the count of columns and for the records.
+    ensure_checkpoint_dir(spark)
+    heads = lines.filter(F.col("line_number") == 1).select("_path", "value").checkpoint()
     commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
-    width = 1 + (lines.filter(F.col("line_number") == 1).agg(F.max(commas)).first()[0] or 0)  # of the widest header
+    width = 1 + (heads.agg(F.max(commas)).first()[0] or 0)  # of the widest header
     schema = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = F.from_csv(F.col("value"), schema, CSV_OPTIONS)
-    fields = F.array(*[parsed.getField(f"c{i}") for i in range(width)])
-    headers = (lines.filter(F.col("line_number") == 1)
-               .select("_path", fields.alias("_names")))
-    data = lines.filter(F.col("line_number") > 1).select("_path", "line_number", fields.alias("_values"))
-    joined = data.join(F.broadcast(headers), "_path")
-
-    def column(name: str):
-        pos = F.array_position(F.col("_names"), name)
-        value = F.when(pos > 0, F.element_at(F.col("_values"), pos.cast("int")))
+    parsed = F.from_csv(F.col("value"), schema, CSV_OPTIONS).alias("_record")
+    fields = F.array(*[F.col("_record").getField(f"c{i}") for i in range(width)])
+    places = heads.select("_path", parsed).select("_path", fields.alias("_names")).select(
+        "_path", *[F.array_position("_names", header).cast("int").alias(f"_at_{out}") for header, out in header_map.items()])
+    data = (lines.filter(F.col("line_number") > 1).select("_path", "line_number", parsed)
+            .select("_path", "line_number", fields.alias("_values")))
+    joined = data.join(F.broadcast(places), "_path")
+
+    def column(out: str):
+        value = F.when(F.col(f"_at_{out}") > 0, F.element_at("_values", F.col(f"_at_{out}")))
         return F.when(value != "", value)
 
     return joined.select(
         relative_name(F.col("_path"), root).alias("source_file"),
         "line_number",
-        *[column(header).alias(out) for header, out in header_map.items()])
+        *[column(out).alias(out) for out in header_map.values()])
 
 
 def read_feed_inferred(spark: SparkSession, root: str, header_map: dict[str, str] | None = None) -> DataFrame:

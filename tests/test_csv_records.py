@@ -34,6 +34,18 @@ def files(tmp_path):
     return str(tmp_path), want
 
 
+def test_records_survive_any_batch(spark, files):
+    root, want = files
+    for size in (1, 2, 7):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            rows = sorted(read_feed_csv(spark, root).collect(), key=lambda r: (r["source_file"], r["line_number"]))
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        for name, records in want.items():
+            assert [[r[S.FEED_HEADER[h]] for h in HEADER] for r in rows if r["source_file"] == name] == records
+
+
 @pytest.mark.parametrize("split", ["128m", "700b", "250b"])
 def test_records_survive_any_split(spark, files, split):
     root, want = files

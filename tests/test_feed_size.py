@@ -1,5 +1,7 @@
 """Steps whose cost must follow the size of the feed, not the number of its files or Spark's estimates."""
 
+import re
+
 import pytest
 
 from starmart import schema as S
@@ -7,7 +9,7 @@ from starmart.operators import clean as cleaning
 from starmart.operators.clean import clean_feed
 from starmart.operators.dimensions import date_candidates
 from starmart.plans.feed_reports import repeated_feed_lines
-from starmart.plans.load import load_in_waves
+from starmart.plans.load import load_in_waves, loaded_rows
 from starmart.sources.feed_csv import read_feed_csv
 from starmart.sources.staging import read_staged_feed, write_staged_feed
 from starmart.sources.warehouse import FACTS, Warehouse
@@ -89,5 +91,15 @@ def test_csv_lines_are_placed_without_a_shuffle_of_the_text(spark, tmp_path, no_
     (tmp_path / "b.csv").write_text("Note,Confirmed\nthree,3\n")
     rows = read_feed_csv(spark, str(tmp_path))
     assert "SortMergeJoin" not in plan(rows)
+    assert plan(rows).count("FileScan text") <= 4  # to place lines and to read records, each for whole and for torn ones
     assert sorted(tuple(r) for r in rows.select("source_file", "confirmed", "feed_note").collect()) == [
         ("a.csv", "1", "one"), ("a.csv", "2", "two"), ("b.csv", "3", "three")]
+
+
+def test_facts_of_one_load_are_not_dealt_out_by_load(spark, tmp_path, no_guessed_broadcast):
+    wh = Warehouse(spark, f"{tmp_path}/star")
+    load_in_waves(wh, feed(spark), files_per_wave=3)
+    loads = spark.createDataFrame([(wh.committed_ids(FACTS)[0],)], "load_id string")
+    rows = loaded_rows(wh, loads)
+    assert not re.search(r"hashpartitioning\(load_id", plan(rows))
+    assert rows.count() == 8
