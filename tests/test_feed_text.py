@@ -32,3 +32,10 @@ def test_wide_files_and_plain_names(spark, tmp_path):
     (folder / "a b.csv").write_text(",".join(names) + "\n" + ",".join(["0"] * 97 + ["5", "Valdoria", "06/01/2020"]) + "\n")
     row = read_feed_csv(spark, str(tmp_path)).first()
     assert (row["source_file"], row["confirmed"], row["country_region"]) == ("d x+y/a b.csv", "5", "Valdoria")
+
+
+def test_days_are_read_without_a_date_pattern(spark):
+    days = spark.createDataFrame([("2/29/2020",), ("2/29/2021 10:00",), ("2020-02-29T10:00",), ("2021-02-29",), ("12/31/0000",)], "d string")
+    parsed = days.select(parse_observation_date("d").cast("string"))
+    assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert [r[0] for r in parsed.collect()] == ["2020-02-29", None, "2020-02-29", None, "0000-12-31"]
