@@ -86,6 +86,15 @@ def test_stream_takes_a_backlog_of_small_files_in_one_batch(spark, tmp_path):
     assert sizes == [24]
 
 
+def test_stream_finds_many_files_in_few_tasks(spark, tmp_path):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, during = spark.conf.get(name), []
+    feed(spark, files=1, lines=1).coalesce(1).write.parquet(f"{tmp_path}/landing/1")
+    run_to_end(read_feed_stream(spark, f"{tmp_path}/landing"),
+               lambda batch, _: during.append(int(batch.sparkSession.conf.get(name))), f"{tmp_path}/checkpoint")
+    assert during == [4 * spark.sparkContext.defaultParallelism] and spark.conf.get(name) == before
+
+
 def test_csv_lines_are_placed_without_a_shuffle_of_the_text(spark, tmp_path, no_guessed_broadcast):
     (tmp_path / "a.csv").write_text("Confirmed,Note\n1,one\n2,two\n")
     (tmp_path / "b.csv").write_text("Note,Confirmed\nthree,3\n")
