@@ -13,7 +13,7 @@ from starmart.plans.load import load_in_waves, loaded_rows
 from starmart.sources.feed_csv import read_feed_csv
 from starmart.sources.staging import read_staged_feed, write_staged_feed
 from starmart.sources.warehouse import FACTS, Warehouse
-from starmart.streaming.feed_stream import read_feed_stream, run_to_end
+from starmart.streaming.feed_stream import FeedMonitor, read_feed_stream, run_to_end, sums_of_each
 
 
 @pytest.fixture
@@ -95,6 +95,19 @@ def test_stream_finds_many_files_in_few_tasks(spark, tmp_path):
     assert during == [4 * spark.sparkContext.defaultParallelism] and spark.conf.get(name) == before
 
 
+def test_monitor_sums_clean_rows_in_one_pass(spark, tmp_path):
+    clean = clean_feed(feed(spark), notes=False)
+    sums = sums_of_each(clean, ["last_update", "source_file"])
+    assert plan(sums).count("Expand") == 1
+    found = {(r["summed_by"], str(r[r["summed_by"]])): (r["rows"], int(r["confirmed"])) for r in sums.collect()}
+    assert found == {**{("last_update", f"2020-01-{1 + n:02d}"): (2, 2 * n) for n in range(1, 5)},
+                     **{("source_file", f"p/f{f}.csv"): (4, 10) for f in (1, 2)}}
+    monitor = FeedMonitor(Warehouse(spark, f"{tmp_path}/state"))
+    assert monitor.apply(feed(spark)) and not monitor.apply(feed(spark))
+    assert [(r["country"], r["rows"], int(r["confirmed"])) for r in monitor.country_totals().collect()] == [("Land", 8, 20)]
+    assert {r["outcome"]: r["lines"] for r in monitor.quality_counts().collect()} == {"kept": 8, "rejected_file": 4}
+
+
 def test_csv_lines_are_placed_without_a_shuffle_of_the_text(spark, tmp_path, no_guessed_broadcast):
     (tmp_path / "a.csv").write_text("Confirmed,Note\n1,one\n2,two\n")
     (tmp_path / "b.csv").write_text("Note,Confirmed\nthree,3\n")
